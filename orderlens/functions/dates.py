@@ -43,3 +43,12 @@ def day_column(col: Column | str) -> Column:
 def day_start(day: dt.date) -> Column:
     """Midnight at the start of ``day`` as a zone-less timestamp literal."""
     return F.lit(day.isoformat() + " 00:00:00").cast("timestamp_ntz")
+
+
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def epoch_micros(col: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of session zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), c)
