@@ -183,17 +183,29 @@ def eligible_order_headers(spark: SparkSession, location: str) -> DataFrame:
     return eligible_orders(read_table(spark, location, "document")).select(ELIGIBLE_HEADER_COLUMNS)
 
 
-def invoice_line_match(spark: SparkSession, location: str) -> DataFrame:
-    """Every (order line of an eligible order, invoice line recording its delivery) pair."""
-    tables = scan_tables(spark, location)
+def invoice_pairs(tables: Tables) -> DataFrame:
+    """Matched (order line of an eligible order, invoice line) pairs with both lines' values.
+
+    Columns: order_line_sid, order_doc_sid, package_no, order_qty, order_price,
+    invoice_line_sid, invoice_doc_sid, invoice_qty, invoice_price.
+    """
     headers = eligible_orders(tables.document).select(F.col("sid").alias("h_sid"))
     lines = tables.document_item.select(F.col("sid").alias("order_line_sid"), "doc_sid",
-                                        "invn_sbs_item_sid", "package_no")
+                                        "invn_sbs_item_sid", "package_no", "qty", "price")
     lines = lines.join(headers, lines["doc_sid"] == headers["h_sid"], "left_semi")
     candidates = invoice_candidates(tables.document_item)
     return (lines.join(candidates, invoice_match_condition(lines, candidates), "inner")
-            .select("order_line_sid", F.col("i_sid").alias("invoice_line_sid"),
-                    F.col("i_doc_sid").alias("invoice_doc_sid")))
+            .select("order_line_sid", F.col("doc_sid").alias("order_doc_sid"), "package_no",
+                    F.col("qty").alias("order_qty"), F.col("price").alias("order_price"),
+                    F.col("i_sid").alias("invoice_line_sid"),
+                    F.col("i_doc_sid").alias("invoice_doc_sid"),
+                    F.col("i_qty").alias("invoice_qty"), F.col("i_price").alias("invoice_price")))
+
+
+def invoice_line_match(spark: SparkSession, location: str) -> DataFrame:
+    """Every (order line of an eligible order, invoice line recording its delivery) pair."""
+    return invoice_pairs(scan_tables(spark, location)).select(
+        "order_line_sid", "invoice_line_sid", "invoice_doc_sid")
 
 
 def latest_voucher_line(spark: SparkSession, location: str) -> DataFrame:
