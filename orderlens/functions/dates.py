@@ -37,7 +37,7 @@ def parse_day(text: str | None) -> dt.date | None:
 def day_column(col: Column | str) -> Column:
     """The same rule as :func:`parse_day` for a text column: NULL when invalid."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyy-M-d"))
 
 
 def day_start(day: dt.date) -> Column:
