@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import NOT_FOUND_MESSAGE
 from orderlens.functions.xml import parse_reply
-from orderlens.operators.remote import (DEFAULT_TEMPLATE, EMPTY_MESSAGE_ERROR, ReplayTransport,
+from orderlens.operators.remote import (DEFAULT_TEMPLATE, EMPTY_MESSAGE_ERROR, HTTP_ERROR_DETAIL,
+                                        PARSE_ERROR, TRANSPORT_ERROR, ReplayTransport,
                                         latest_fetches, lookup_statuses, render_request,
                                         with_outcome)
 from orderlens.operators.sequences import count_value_changes, previous_within
@@ -35,16 +36,16 @@ def distinct_fetches(responses: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("copies")))
 
 
-def classified_fetches(responses: DataFrame) -> DataFrame:
-    """Distinct fetches with parse result and ``outcome``.
+def classify_replies(replies: DataFrame) -> DataFrame:
+    """Add ``outcome``, ``message``, ``error`` and ``parse_error`` to reply rows.
 
     Outcomes: 'transport' (no status), 'http' (status not 200), 'parse'
     (malformed body), 'not found' (no message element), 'empty' (empty
-    message), else 'message'.  Only HTTP 200 bodies are parsed.
+    message), else 'message'.  Only HTTP 200 bodies are parsed.  Row-level,
+    so it also runs on streams.
     """
-    fetches = distinct_fetches(responses)
     ok = F.col("http_status") == 200
-    parsed = fetches.withColumn("_p", parse_reply(F.when(ok, F.col("body"))))
+    parsed = replies.withColumn("_p", parse_reply(F.when(ok, F.col("body"))))
     outcome = (F.when(F.col("http_status").isNull(), "transport")
                .when(~ok, "http")
                .when(F.col("_p.parse_error"), "parse")
@@ -54,9 +55,19 @@ def classified_fetches(responses: DataFrame) -> DataFrame:
     message = (F.when(~ok | F.col("_p.parse_error"), F.lit(None).cast("string"))
                .when(~F.col("_p.found"), F.lit(NOT_FOUND_MESSAGE))
                .otherwise(F.col("_p.message")))
-    return parsed.select("fetch_id", "package_no", "fetched_at", "http_status", "copies",
-                         outcome.alias("outcome"), message.alias("message"),
-                         (ok & F.col("_p.parse_error")).alias("parse_error"))
+    error = (F.when(F.col("http_status").isNull(), F.lit(TRANSPORT_ERROR))
+             .when(~ok, F.concat(F.col("http_status").cast("string"), F.lit(HTTP_ERROR_DETAIL)))
+             .when(F.col("_p.parse_error"), F.lit(PARSE_ERROR)))
+    return (parsed.withColumn("outcome", outcome).withColumn("message", message)
+            .withColumn("error", error)
+            .withColumn("parse_error", ok & F.col("_p.parse_error")).drop("_p"))
+
+
+def classified_fetches(responses: DataFrame) -> DataFrame:
+    """Distinct fetches (one per ``fetch_id``, with ``copies``) classified by outcome."""
+    return classify_replies(distinct_fetches(responses)).select(
+        "fetch_id", "package_no", "fetched_at", "http_status", "copies", "outcome", "message",
+        "parse_error")
 
 
 def status_message_extract(spark: SparkSession, location: str) -> DataFrame:
