@@ -12,11 +12,12 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.text import APOSTROPHE, C1_APOSTROPHE
+from orderlens.session import ship_package
 
 PARSED_TYPE = T.StructType([
     T.StructField("message", T.StringType()),
@@ -59,5 +60,8 @@ def _parse_bodies(bodies: pd.Series) -> pd.DataFrame:
 
 def parse_reply(body: Column | str) -> Column:
     """Struct ``(message, parse_error, found)`` for a reply body column."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
     c = F.col(body) if isinstance(body, str) else body
     return _parse_bodies(c)

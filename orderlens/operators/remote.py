@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import NOT_FOUND_MESSAGE
 from orderlens.functions.xml import parse_reply
+from orderlens.session import ship_package
 
 # Request body template; every occurrence of the token is replaced by the key.
 DEFAULT_TEMPLATE = "<Envelope><Body>[SEARCHDATA]</Body></Envelope>"
@@ -116,6 +117,7 @@ class HttpTransport:
     deterministic = False
 
     def fetch(self, keys: DataFrame) -> DataFrame:
+        ship_package(keys.sparkSession)
         uri, timeout, post = self.uri, self.timeout, self.post
 
         def call(batches):

@@ -22,8 +22,8 @@ STATUS_LABELS = (DELIVERED, DELIVERED_CANCELLED, CANCELLED, PENDING_RECEIVING,
                  RETURN_TO_VENDOR, PENDING_DELIVERY, WORK_ORDER_RAISED)
 
 
-def classify_status(invoiced: Column, followed_up: Column, cancel: Column,
-                    voucher_status: Column, voucher_type: Column) -> Column:
+def classify_status(invoiced: str, followed_up: str, cancel: str,
+                    voucher_status: str, voucher_type: str) -> Column:
     """The first true rule gives the status.
 
     1-2. the line matched an invoice line: delivered (cancel flag 0 or 1);
@@ -35,21 +35,36 @@ def classify_status(invoiced: Column, followed_up: Column, cancel: Column,
 
     A NULL or unknown cancel flag, a missing voucher, or NULL codes fall
     through to rule 9; a cancelled order never reaches the voucher rules.
+    Inputs are column names (``invoiced`` and ``followed_up`` boolean).
     """
-    live = cancel == 0
-    dead = cancel == 1
-    return (F.when(invoiced & live, DELIVERED)
-            .when(invoiced & dead, DELIVERED_CANCELLED)
-            .when(followed_up & live, DELIVERED)
-            .when(followed_up & dead, DELIVERED_CANCELLED)
-            .when(dead, CANCELLED)
-            .when(live & (voucher_status == VOUCHER_PENDING) & (voucher_type == VOUCHER_RECEIPT),
-                  PENDING_RECEIVING)
-            .when(live & (voucher_status == VOUCHER_COMPLETE) & (voucher_type == VOUCHER_RETURN),
-                  RETURN_TO_VENDOR)
-            .when(live & (voucher_status == VOUCHER_COMPLETE) & (voucher_type == VOUCHER_RECEIPT),
-                  PENDING_DELIVERY)
-            .otherwise(WORK_ORDER_RAISED))
+    return F.expr(STATUS_RULES_SQL.format(
+        invoiced=_sql(invoiced), followed_up=_sql(followed_up), cancel=_sql(cancel),
+        v_status=_sql(voucher_status), v_type=_sql(voucher_type)))
+
+
+def _sql(col: Column | str) -> str:
+    """A column reference (by name) for use inside a SQL expression."""
+    if isinstance(col, str):
+        return f"`{col}`"
+    raise TypeError("status rule inputs are referenced by column name")
+
+
+# The first-match rules as one SQL CASE (one expression to build and plan).
+STATUS_RULES_SQL = f"""
+CASE
+  WHEN {{invoiced}} AND {{cancel}} = 0 THEN '{DELIVERED}'
+  WHEN {{invoiced}} AND {{cancel}} = 1 THEN '{DELIVERED_CANCELLED}'
+  WHEN {{followed_up}} AND {{cancel}} = 0 THEN '{DELIVERED}'
+  WHEN {{followed_up}} AND {{cancel}} = 1 THEN '{DELIVERED_CANCELLED}'
+  WHEN {{cancel}} = 1 THEN '{CANCELLED}'
+  WHEN {{cancel}} = 0 AND {{v_status}} = {VOUCHER_PENDING} AND {{v_type}} = {VOUCHER_RECEIPT}
+    THEN '{PENDING_RECEIVING}'
+  WHEN {{cancel}} = 0 AND {{v_status}} = {VOUCHER_COMPLETE} AND {{v_type}} = {VOUCHER_RETURN}
+    THEN '{RETURN_TO_VENDOR}'
+  WHEN {{cancel}} = 0 AND {{v_status}} = {VOUCHER_COMPLETE} AND {{v_type}} = {VOUCHER_RECEIPT}
+    THEN '{PENDING_DELIVERY}'
+  ELSE '{WORK_ORDER_RAISED}'
+END"""
 
 
 def is_delivered(status: Column) -> Column:

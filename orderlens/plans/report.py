@@ -71,11 +71,11 @@ def report_detail(tables: Tables, filters: ReportFilters | None = None) -> DataF
     rows = rows.join(vstate, (rows["invn_sbs_item_sid"] == vstate["v_item"])
                      & (rows["package_no"] == vstate["v_package"]), "left")
 
-    invoiced = F.col("i_sid").isNotNull()
+    rows = rows.withColumn("_invoiced", F.col("i_sid").isNotNull())
+    invoiced = F.col("_invoiced")
     line_amount = M.product_or_zero(F.col("price"), F.col("qty"))
     deposit = F.coalesce(F.col("total_deposit_taken"), M.zero("decimal(18,4)"))
-    status = classify_status(invoiced, F.col("followed_up"), F.col("so_cancel_flag"),
-                             F.col("v_status"), F.col("v_type"))
+    status = classify_status("_invoiced", "followed_up", "so_cancel_flag", "v_status", "v_type")
     return rows.select(
         "order_line_sid",
         F.col("i_sid").alias("invoice_line_sid"),

@@ -49,7 +49,22 @@ def readable_as(have: T.DataType, want: T.DataType) -> bool:
     return False
 
 
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _path_version(spark: SparkSession, path: str) -> tuple:
+    """(path, modification time, length) of a table path, to recognise an unchanged table."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    return (status.getPath().toString(), status.getModificationTime(), status.getLen())
+
+
 def _check_columns(spark: SparkSession, path: str, name: str, schema: T.StructType) -> None:
+    key = (_path_version(spark, path), schema.json())
+    if key in _CHECKED:
+        return
     found = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
     missing = [f.name for f in schema.fields if f.name.lower() not in found]
     if missing:
@@ -60,6 +75,7 @@ def _check_columns(spark: SparkSession, path: str, name: str, schema: T.StructTy
             raise SchemaMismatch(
                 f"table {name!r}: column {field.name} is stored as {have.simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
+    _CHECKED[key] = True
 
 
 def read_table(spark: SparkSession, location: str, name: str,
