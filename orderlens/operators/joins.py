@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import empty_as_null
+from orderlens.operators.sequences import latest_per_key
 
 # Tender name of the central gift card; matched exactly (case and spaces matter).
 GIFT_CARD_TENDER = "Central GiftCard"
@@ -62,17 +63,11 @@ def latest_voucher_lines(vou_item: DataFrame) -> DataFrame:
     group's rows, repeats included.  One aggregation, partially combined on
     the map side, so a hot (item, note) pair never lands whole in one task.
     """
-    rank = F.struct(F.col("created_datetime").isNull().alias("null_time"),
-                    F.col("created_datetime").alias("ts"),
-                    F.col("vou_sid").alias("vou_sid"))
-    return (vou_item
-            .where(F.col("item_note1").isNotNull() & (F.col("item_note1") != ""))
-            .groupBy("item_sid", "item_note1")
-            .agg(F.max(rank).alias("pick"), F.count(F.lit(1)).alias("lines"))
-            .select("item_sid", "item_note1",
-                    F.col("pick.vou_sid").alias("vou_sid"),
-                    F.col("pick.ts").alias("created_datetime"),
-                    "lines"))
+    notes = vou_item.where(F.col("item_note1").isNotNull() & (F.col("item_note1") != ""))
+    order = [F.col("created_datetime").isNull(), F.col("created_datetime"), F.col("vou_sid")]
+    return latest_per_key(notes, ["item_sid", "item_note1"], order,
+                          ["vou_sid", "created_datetime"],
+                          {"lines": F.count(F.lit(1))})
 
 
 def latest_voucher_state(vou_item: DataFrame, voucher: DataFrame) -> DataFrame:
@@ -138,3 +133,21 @@ def attach_order_facts(headers: DataFrame, document: DataFrame, tender: DataFram
 def line_package(col: Column | str = "package_no") -> Column:
     """The package key of an order line: '' reads as NULL and matches nothing."""
     return empty_as_null(col)
+
+
+def match_invoice_lines(lines: DataFrame, document_item: DataFrame) -> DataFrame:
+    """Left join order lines to every invoice line recording their delivery (``i_`` columns).
+
+    A line may match several invoice lines (one row each) or none (one row
+    with NULL ``i_`` columns).  Every document line is a candidate, of any
+    document type or status.
+    """
+    candidates = invoice_candidates(document_item)
+    return lines.join(candidates, invoice_match_condition(lines, candidates), "left")
+
+
+def attach_latest_voucher(rows: DataFrame, vou_item: DataFrame, voucher: DataFrame) -> DataFrame:
+    """Left join rows (``invn_sbs_item_sid``, ``package_no``) to their latest voucher state."""
+    state = latest_voucher_state(vou_item, voucher)
+    return rows.join(state, (rows["invn_sbs_item_sid"] == state["v_item"])
+                     & (rows["package_no"] == state["v_package"]), "left")

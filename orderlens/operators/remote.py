@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import NOT_FOUND_MESSAGE
 from orderlens.functions.xml import parse_reply
+from orderlens.operators.sequences import latest_per_key
 from orderlens.session import ship_package
 
 # Request body template; every occurrence of the token is replaced by the key.
@@ -64,10 +65,10 @@ def latest_fetches(responses: DataFrame) -> DataFrame:
     A partially aggregated max over a struct: a key that holds a large share
     of all fetches (a monitoring probe) is reduced on the map side.
     """
-    pick = F.max(F.struct("fetched_at", "fetch_id", "http_status", "body")).alias("pick")
-    return (responses.groupBy("package_no").agg(pick)
-            .select("package_no", "pick.fetch_id", "pick.fetched_at", "pick.http_status",
-                    "pick.body"))
+    latest = latest_per_key(responses, ["package_no"],
+                            [F.col("fetched_at"), F.col("fetch_id")],
+                            ["fetch_id", "fetched_at", "http_status", "body"])
+    return latest.select(REPLY_COLUMNS)
 
 
 class ReplayTransport:

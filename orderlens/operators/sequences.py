@@ -15,6 +15,24 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import epoch_micros
 
 
+def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], values: list[str],
+                   extra: dict[str, Column] | None = None) -> DataFrame:
+    """One row per key with the ``values`` of its greatest row by ``order``.
+
+    ``order`` columns compare left to right, NULL lowest (rank NULLs highest by
+    putting ``isNull()`` of a column before it).  A single partially aggregated
+    ``max`` over a struct: map tasks keep one candidate per key, so a key
+    holding a large share of the rows is reduced before the shuffle.
+    ``extra`` named aggregations (e.g. a row count) are computed in the same pass.
+    """
+    extra = extra or {}
+    ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                      *[F.col(v).alias(v) for v in values])
+    aggs = [F.max(ranked).alias("_pick")] + [agg.alias(name) for name, agg in extra.items()]
+    return (df.groupBy(*keys).agg(*aggs)
+            .select(*keys, *[F.col(f"_pick.{v}").alias(v) for v in values], *extra))
+
+
 def _bucket(ts: str, seconds: int) -> Column:
     return F.floor(epoch_micros(ts) / F.lit(seconds * 1_000_000))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Status labels, exact text.
@@ -67,6 +67,13 @@ CASE
 END"""
 
 
+def with_status(rows: DataFrame) -> DataFrame:
+    """Add ``order_status`` from ``invoiced``, ``followed_up``, ``so_cancel_flag``,
+    ``v_status`` and ``v_type``."""
+    return rows.withColumn("order_status", classify_status(
+        "invoiced", "followed_up", "so_cancel_flag", "v_status", "v_type"))
+
+
 def is_delivered(status: Column) -> Column:
     return status.isin(DELIVERED, DELIVERED_CANCELLED)
 

@@ -23,11 +23,11 @@ from orderlens.functions.text import empty_as_null
 from orderlens.operators import measures as M
 from orderlens.operators.filters import (ReportFilters, apply_predicates, eligible_orders,
                                          exclusion_reason, is_order)
-from orderlens.operators.joins import (attach_order_facts, follow_up_counts, gift_card_amount,
-                                       gift_card_tenders, invoice_candidates,
-                                       invoice_match_condition, latest_voucher_lines,
-                                       latest_voucher_state)
-from orderlens.operators.status import WORK_ORDER_RAISED, classify_status
+from orderlens.operators.joins import (attach_latest_voucher, attach_order_facts,
+                                       follow_up_counts, gift_card_amount, gift_card_tenders,
+                                       invoice_candidates, invoice_match_condition,
+                                       latest_voucher_lines, match_invoice_lines)
+from orderlens.operators.status import WORK_ORDER_RAISED, with_status
 from orderlens.sources.tables import Tables, read_table, scan_tables
 
 HEADER_COLUMNS = ["sid", "created_datetime", "store_no", "store_name", "so_cancel_flag",
@@ -64,18 +64,18 @@ def report_detail(tables: Tables, filters: ReportFilters | None = None) -> DataF
     ``followed_up``, ``follow_ups``, ``has_voucher``, ``voucher_sid``,
     ``voucher_status``, ``voucher_type`` and ``line_amount`` (unrounded price*qty).
     """
-    lines = order_lines(tables, filters)
-    candidates = invoice_candidates(tables.document_item)
-    rows = lines.join(candidates, invoice_match_condition(lines, candidates), "left")
-    vstate = latest_voucher_state(tables.vou_item, tables.voucher)
-    rows = rows.join(vstate, (rows["invn_sbs_item_sid"] == vstate["v_item"])
-                     & (rows["package_no"] == vstate["v_package"]), "left")
-
-    rows = rows.withColumn("_invoiced", F.col("i_sid").isNotNull())
-    invoiced = F.col("_invoiced")
-    line_amount = M.product_or_zero(F.col("price"), F.col("qty"))
-    deposit = F.coalesce(F.col("total_deposit_taken"), M.zero("decimal(18,4)"))
-    status = classify_status("_invoiced", "followed_up", "so_cancel_flag", "v_status", "v_type")
+    return (order_lines(tables, filters)
+            .transform(lambda rows: match_invoice_lines(rows, tables.document_item))
+            .transform(lambda rows: attach_latest_voucher(rows, tables.vou_item, tables.voucher))
+            .transform(M.order_amounts)
+            .transform(M.invoice_amounts)
+            .transform(M.balances)
+            .transform(with_status)
+            .transform(project_detail))
+
+
+def project_detail(rows: DataFrame) -> DataFrame:
+    """The report columns in order, text '' read as NULL, plus the context columns."""
     return rows.select(
         "order_line_sid",
         F.col("i_sid").alias("invoice_line_sid"),
@@ -86,21 +86,10 @@ def report_detail(tables: Tables, filters: ReportFilters | None = None) -> DataF
         empty_as_null("bt_primary_phone_no").alias("phone"),
         empty_as_null("bt_first_name").alias("first_name"),
         empty_as_null("employee1_login_name").alias("employee"),
-        "qty",
-        M.as_amount(M.product_or_zero(F.col("orig_price"), F.col("qty"))).alias("list_amount"),
-        M.as_amount(line_amount).alias("order_amount"),
-        M.as_amount(F.coalesce(F.col("disc_amt"), M.zero(M.MONEY))).alias("order_discount"),
-        M.as_amount(M.product_or_zero(F.col("i_price"), F.col("i_qty"))).alias("invoice_amount"),
-        M.as_amount(M.product_or_zero(F.col("i_disc_amt"), F.col("i_qty")))
-        .alias("invoice_discount"),
-        status.alias("order_status"),
-        M.balance_due(invoiced, line_amount, deposit).alias("due"),
-        M.deposit_paid(invoiced, line_amount, deposit).alias("deposit_paid"),
-        "gift_card",
-        "order_doc_no",
+        "qty", "list_amount", "order_amount", "order_discount", "invoice_amount",
+        "invoice_discount", "order_status", "due", "deposit_paid", "gift_card", "order_doc_no",
         F.col("sid").alias("header_sid"),
-        "store_no", "store_name", "created_datetime", "so_cancel_flag",
-        deposit.alias("deposit"),
+        "store_no", "store_name", "created_datetime", "so_cancel_flag", "deposit",
         F.col("invn_sbs_item_sid").alias("item_sid"),
         F.col("i_doc_sid").alias("invoice_doc_sid"),
         "followed_up", "follow_ups",
@@ -108,13 +97,18 @@ def report_detail(tables: Tables, filters: ReportFilters | None = None) -> DataF
         F.col("v_vou_sid").alias("voucher_sid"),
         F.col("v_status").alias("voucher_status"),
         F.col("v_type").alias("voucher_type"),
-        M.as_amount(line_amount).alias("line_amount"),
+        M.as_amount(F.col("line_value")).alias("line_amount"),
     )
 
 
+def project_report(rows: DataFrame) -> DataFrame:
+    """The 20 canonical report columns, in order."""
+    return rows.select(REPORT_COLUMNS)
+
+
 def report_rows(tables: Tables, filters: ReportFilters | None = None) -> DataFrame:
     """The canonical report rows (20 columns) from already scanned tables."""
-    return report_detail(tables, filters).select(REPORT_COLUMNS)
+    return project_report(report_detail(tables, filters))
 
 
 def job_order_report_rows(spark: SparkSession, location: str,

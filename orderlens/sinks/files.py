@@ -32,6 +32,26 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .csv(path))
 
 
+def write_report(df: DataFrame, path: str, format: str = "csv",
+                 partition_by: list[str] | None = None) -> None:
+    """Write report rows as CSV (with header), JSON lines or Parquet, replacing ``path``.
+
+    Optional ``partition_by`` columns become folders.  CSV keeps text unchanged
+    (no trimming; quotes doubled); JSON writes one object per row.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if format == "csv":
+        writer.options(**CSV_OPTIONS).csv(path)
+    elif format == "json":
+        writer.option("ignoreNullFields", "false").json(path)
+    elif format == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unsupported report format {format!r}")
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
     """Write Parquet partitioned by one column, replacing all earlier content of ``path``."""
     df.write.mode("overwrite").partitionBy(partition_by).parquet(path)

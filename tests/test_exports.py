@@ -138,3 +138,17 @@ def test_latest_status_merges_increments_in_any_order(spark, sf001):
         table.merge(part)
     expected = RM.answer_keys(spark, sf001).select(S.LATEST_COLUMNS)
     assert_same_rows(spark_rows(table.read(spark)), spark_rows(expected))
+
+
+@pytest.mark.parametrize("fmt", ["json", "parquet", "csv"])
+def test_report_writer_round_trips(spark, sf001, fmt):
+    from orderlens.sinks.files import CSV_OPTIONS, write_report
+    rows = R.job_order_report_rows(spark, sf001)
+    out = os.path.join(_scratch(), fmt)
+    write_report(rows, out, fmt, partition_by=["created_date"])
+    reader = spark.read.schema(rows.schema)
+    if fmt == "csv":
+        back = reader.options(**CSV_OPTIONS).option("multiLine", "true").csv(out)
+    else:
+        back = getattr(reader, fmt)(out)
+    assert_same_rows(spark_rows(back.select(R.REPORT_COLUMNS)), spark_rows(rows))
