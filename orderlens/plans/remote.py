@@ -26,16 +26,6 @@ ERROR_PREFIX = "Error fetching status: "
 MESSAGE_SEPARATOR = ", "
 
 
-def distinct_fetches(responses: DataFrame) -> DataFrame:
-    """One row per ``fetch_id`` (repeated deliveries are identical copies), with ``copies``."""
-    return (responses.groupBy("fetch_id")
-            .agg(F.first("package_no").alias("package_no"),
-                 F.first("fetched_at").alias("fetched_at"),
-                 F.first("http_status").alias("http_status"),
-                 F.first("body").alias("body"),
-                 F.count(F.lit(1)).alias("copies")))
-
-
 def classify_replies(replies: DataFrame) -> DataFrame:
     """Add ``outcome``, ``message``, ``error`` and ``parse_error`` to reply rows.
 
@@ -64,10 +54,22 @@ def classify_replies(replies: DataFrame) -> DataFrame:
 
 
 def classified_fetches(responses: DataFrame) -> DataFrame:
-    """Distinct fetches (one per ``fetch_id``, with ``copies``) classified by outcome."""
-    return classify_replies(distinct_fetches(responses)).select(
-        "fetch_id", "package_no", "fetched_at", "http_status", "copies", "outcome", "message",
-        "parse_error")
+    """Distinct fetches (one per ``fetch_id``, with ``copies``) classified by outcome.
+
+    Replies are parsed where they are read, before any shuffle, so the
+    de-duplication by ``fetch_id`` moves only small columns, never the bodies;
+    repeated deliveries (identical copies) are rare, so parsing them costs little.
+    """
+    parsed = classify_replies(responses.select(
+        "fetch_id", "package_no", "fetched_at", "http_status", "body")).drop("body")
+    return (parsed.groupBy("fetch_id")
+            .agg(F.first("package_no").alias("package_no"),
+                 F.first("fetched_at").alias("fetched_at"),
+                 F.first("http_status").alias("http_status"),
+                 F.count(F.lit(1)).alias("copies"),
+                 F.first("outcome").alias("outcome"),
+                 F.first("message").alias("message"),
+                 F.first("parse_error").alias("parse_error")))
 
 
 def status_message_extract(spark: SparkSession, location: str) -> DataFrame:
@@ -174,19 +176,27 @@ def remote_message_distribution(spark: SparkSession, location: str) -> DataFrame
 
 
 def fetch_outcome_daily(spark: SparkSession, location: str) -> DataFrame:
-    """Daily counts of distinct fetches by outcome."""
-    fetches = classified_fetches(read_table(spark, location, "status_response"))
-    return (fetches.groupBy(F.col("fetched_at").cast("date").alias("day"), "outcome")
-            .agg(F.count(F.lit(1)).alias("fetches")))
+    """Daily counts of distinct fetches by outcome.
+
+    Copies of a fetch are identical, so distinct (fetch, day, outcome) rows
+    are one per fetch: a keys-only hash aggregation after map-side parsing.
+    """
+    replies = classify_replies(read_table(spark, location, "status_response"))
+    fetches = replies.select("fetch_id", F.col("fetched_at").cast("date").alias("day"),
+                             "outcome").distinct()
+    return fetches.groupBy("day", "outcome").agg(F.count(F.lit(1)).alias("fetches"))
 
 
 def package_fetch_history(spark: SparkSession, location: str) -> DataFrame:
     """Per package: fetches, failures, first and last fetch time, redeliveries."""
-    fetches = classified_fetches(read_table(spark, location, "status_response"))
+    replies = classify_replies(read_table(spark, location, "status_response"))
     failed = F.col("outcome").isin("transport", "http", "parse")
-    return (fetches.groupBy("package_no")
+    per_fetch = (replies.groupBy("package_no", "fetch_id")
+                 .agg(F.count(F.lit(1)).alias("copies"), F.max(failed).alias("failed"),
+                      F.min("fetched_at").alias("fetched_at")))
+    return (per_fetch.groupBy("package_no")
             .agg(F.count(F.lit(1)).alias("fetches"),
-                 F.count(F.when(failed, 1)).alias("failures"),
+                 F.count(F.when(F.col("failed"), 1)).alias("failures"),
                  F.min("fetched_at").alias("first_fetched"),
                  F.max("fetched_at").alias("last_fetched"),
                  (F.sum("copies") - F.count(F.lit(1))).alias("redelivered")))
