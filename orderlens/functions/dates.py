@@ -52,3 +52,18 @@ def epoch_micros(col: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, independent of session zone."""
     c = F.col(col) if isinstance(col, str) else col
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), c)
+
+
+def as_instant(col: Column | str) -> Column:
+    """A zone-less timestamp as the zone-aware instant with the same UTC wall clock.
+
+    Streaming watermarks need zone-aware timestamps; this conversion is exact
+    and independent of the session time zone (unlike a plain cast).
+    """
+    return F.timestamp_micros(epoch_micros(col))
+
+
+def as_wall_clock(col: Column | str) -> Column:
+    """Inverse of :func:`as_instant`: the UTC wall clock of an instant, zone-less."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.functions.dates import as_instant, as_wall_clock
 from orderlens.operators.remote import ReplayTransport, lookup_statuses
 from orderlens.plans.remote import answer_requests, classify_replies, requested_packages
 from orderlens.plans.report import report_detail
@@ -162,14 +163,13 @@ def hourly_outcome_stream(spark: SparkSession, location: str, output: str | None
     output, checkpoint = _folders(spark, "fetch_outcomes_hourly_stream", output, checkpoint)
     prefer_rocksdb(spark)
     replies = (read_stream(spark, location, "status_response", max_files)
-               .withColumn("event_time", F.col("fetched_at").cast("timestamp"))
+               .withColumn("event_time", as_instant("fetched_at"))
                .withWatermark("event_time", LATENESS)
                .dropDuplicatesWithinWatermark(["fetch_id"]))
     counts = (classify_replies(replies)
               .groupBy(F.window("event_time", "1 hour").alias("w"), "outcome")
               .agg(F.count(F.lit(1)).alias("fetches"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("hour"), "outcome",
-                      "fetches"))
+              .select(as_wall_clock(F.col("w.start")).alias("hour"), "outcome", "fetches"))
     sink = KeyedUpdates(output, HOURLY_SCHEMA, ["hour", "outcome"])
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda batch, epoch: sink.write(batch, epoch))

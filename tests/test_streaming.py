@@ -75,8 +75,13 @@ def test_archive_stream_equals_batch_archive(spark, sf001):
 
 def test_hourly_outcome_stream_counts_distinct_fetches(spark, sf001):
     root, files = _arrivals(sf001, "status_response", 4)
-    sink = _run_in_two_parts(root, "status_response", files,
-                             lambda **kw: J.hourly_outcome_stream(spark, root, **kw))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        sink = _run_in_two_parts(root, "status_response", files,
+                                 lambda **kw: J.hourly_outcome_stream(spark, root, **kw))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
     fetches = RM.classified_fetches(
         spark.read.parquet(os.path.join(sf001, "status_response.parquet")))
     expected = (fetches.groupBy(F.date_trunc("hour", "fetched_at").cast("timestamp_ntz")
