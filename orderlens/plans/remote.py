@@ -19,7 +19,7 @@ from orderlens.operators.remote import (DEFAULT_TEMPLATE, EMPTY_MESSAGE_ERROR, H
                                         latest_fetches, lookup_statuses, render_request,
                                         with_outcome)
 from orderlens.operators.sequences import count_value_changes, previous_within
-from orderlens.session import new_output_dir
+from orderlens.session import new_output_dir, spread
 from orderlens.sources.tables import read_table
 
 ERROR_PREFIX = "Error fetching status: "
@@ -35,7 +35,7 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     so it also runs on streams.
     """
     ok = F.col("http_status") == 200
-    parsed = replies.withColumn("_p", parse_reply(F.when(ok, F.col("body"))))
+    parsed = spread(replies).withColumn("_p", parse_reply(F.when(ok, F.col("body"))))
     outcome = (F.when(F.col("http_status").isNull(), "transport")
                .when(~ok, "http")
                .when(F.col("_p.parse_error"), "parse")

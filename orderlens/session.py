@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -115,3 +115,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, root))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rows spread over at least the cluster's default parallelism before a Python stage.
+
+    A small input read from one file split arrives as one partition, which
+    would run a Python UDF in a single task.  Large inputs already have many
+    splits and pass through unchanged (no shuffle).  Streams pass through.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
