@@ -162,6 +162,31 @@ def stale_work_orders(spark: SparkSession, location: str,
                     days_open.cast("int").alias("days_open"), "has_voucher"))
 
 
+# Age bands (days since creation, inclusive lower bounds) of the undecided backlog.
+AGE_BANDS = [(0, "0-7"), (8, "8-30"), (31, "31-90"), (91, "91+")]
+
+
+def undecided_backlog_aging(spark: SparkSession, location: str,
+                            as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Undecided order lines per store and age band at ``as_of``, with their order value.
+
+    Shows where job orders wait longest for a vendor update, by store.  Each
+    undecided order line counts once (its first report row), in the band of
+    ``as_of`` minus its creation day; lines created after ``as_of`` are left out.
+    """
+    lines = distinct_order_lines(_detail(spark, location)).where(
+        F.col("order_status") == WORK_ORDER_RAISED)
+    age = F.datediff(F.lit(as_of), F.col("created_date"))
+    band = F.lit(None).cast("string")
+    for low, label in AGE_BANDS:
+        band = F.when(age >= low, F.lit(label)).otherwise(band)
+    return (lines.where(age >= 0).withColumn("age_band", band)
+            .groupBy("store_no", "age_band")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 _sum_amount("line_amount").alias("order_amount"),
+                 F.max(age).cast("int").alias("oldest_days")))
+
+
 def negative_balance_lines(spark: SparkSession, location: str) -> DataFrame:
     """Report rows whose balance due is negative (deposit above the line value)."""
     return (_detail(spark, location).where(F.col("due") < 0)
@@ -361,3 +386,16 @@ JOIN document ih ON ih.sid = i.doc_sid AND ih.status = 4
 WHERE (h.receipt_type = 2 OR h.receipt_type IS NULL) AND h.status = 4
   AND h.order_doc_no IS NOT NULL AND h.store_no IS NOT NULL AND h.store_no NOT IN (48, 65)
 """
+
+UNDECIDED_BACKLOG_AGING_SQL = f"""
+SELECT store_no,
+       CASE WHEN age >= 91 THEN '91+' WHEN age >= 31 THEN '31-90'
+            WHEN age >= 8 THEN '8-30' ELSE '0-7' END AS age_band,
+       count(*) AS lines, CAST(sum(line_amount) AS DECIMAL(38,8)) AS order_amount,
+       CAST(max(age) AS INTEGER) AS oldest_days
+FROM (SELECT DISTINCT order_line_sid, store_no, line_amount,
+             DATE '2025-01-01' - created_date AS age
+      FROM {_DETAIL} WHERE order_status = 'Work Order Raised')
+WHERE age >= 0
+GROUP BY 1, 2
+"""

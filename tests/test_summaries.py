@@ -21,6 +21,7 @@ CASES = [
     (A.negative_balance_lines, A.NEGATIVE_BALANCE_LINES_SQL),
     (A.cancelled_delivered_orders, A.CANCELLED_DELIVERED_ORDERS_SQL),
     (A.fulfilment_lead_time, A.FULFILMENT_LEAD_TIME_SQL),
+    (A.undecided_backlog_aging, A.UNDECIDED_BACKLOG_AGING_SQL),
     (Q.store_name_variants, Q.STORE_NAME_VARIANTS_SQL),
     (Q.duplicate_invoice_lines, Q.DUPLICATE_INVOICE_LINES_SQL),
     (Q.invoice_amount_mismatch, Q.INVOICE_AMOUNT_MISMATCH_SQL),
