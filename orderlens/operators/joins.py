@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import empty_as_null
 from orderlens.operators.sequences import latest_per_key
 
 # Tender name of the central gift card; matched exactly (case and spaces matter).
@@ -130,11 +129,6 @@ def attach_order_facts(headers: DataFrame, document: DataFrame, tender: DataFram
             .drop("ref_order_sid", "doc_sid", "cards", "card_amount"))
 
 
-def line_package(col: Column | str = "package_no") -> Column:
-    """The package key of an order line: '' reads as NULL and matches nothing."""
-    return empty_as_null(col)
-
-
 def match_invoice_lines(lines: DataFrame, document_item: DataFrame) -> DataFrame:
     """Left join order lines to every invoice line recording their delivery (``i_`` columns).
 

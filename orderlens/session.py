@@ -76,18 +76,6 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The filesystem path behind ``path`` when it is a plain local/NFS path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 _SHIPPED: set[str] = set()
 
 

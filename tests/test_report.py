@@ -27,3 +27,10 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, query, sql):
     assert_same_rows(spark_rows(query(spark, sf001)), duck_rows(duck(sf001), sql))
+
+
+def test_exactly_the_reachable_statuses_appear(spark, sf001):
+    from orderlens.operators.status import STATUS_LABELS
+    seen = {r.order_status for r in
+            R.job_order_report_rows(spark, sf001).select("order_status").distinct().collect()}
+    assert seen == set(STATUS_LABELS)
