@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.status import WORK_ORDER_RAISED
 from orderlens.plans.remote import answer_keys
 from orderlens.plans.report import report_detail
+from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources.tables import scan_tables
 
 FEATURE_LEVELS = [
@@ -52,28 +53,28 @@ def fit(examples: DataFrame, smoothing: float = 100.0) -> DataFrame:
     Scores are m-estimates: (n + m * p) / (N + m), where n counts a message in
     the combination, N the combination's examples, p the message's overall
     share and m = ``smoothing``.  A combination overrides the overall most
-    frequent message only when its own evidence outweighs the prior.
+    frequent message only when its own evidence outweighs the prior.  The
+    examples are checkpointed once and read by every level; the two overall
+    facts (number of examples, most frequent message) are single values.
     """
+    spark = examples.sparkSession
+    ensure_checkpoint_dir(spark)
+    examples = examples.checkpoint(eager=True)
+    total = examples.count()
     overall = examples.groupBy("label").agg(F.count(F.lit(1)).alias("g"))
-    total = overall.agg(F.sum("g").alias("total")).withColumn("_g", F.lit(1))
-    prior = (overall.withColumn("_g", F.lit(1)).join(F.broadcast(total), "_g")
-             .select(F.col("label").alias("_pl"), (F.col("g") / F.col("total")).alias("p")))
-    # The overall favourite: one row by construction, broadcast as such.
-    favourite = (prior.orderBy(F.desc("p"), F.asc_nulls_first("_pl")).limit(1)
-                 .select(F.col("_pl").alias("fav"), F.col("p").alias("fav_p"),
-                         F.lit(1).alias("_g")))
+    top = overall.orderBy(F.desc("g"), F.asc_nulls_first("label")).first()
+    fav_label, fav_p = (top["label"], top["g"] / total) if top is not None else (None, 0.0)
+    prior = overall.select(F.col("label").alias("_pl"), (F.col("g") / F.lit(total)).alias("p"))
     tables = []
     for level, cols in enumerate(FEATURE_LEVELS):
         counts = examples.groupBy(*cols, "label").agg(F.count(F.lit(1)).alias("n"))
-        totals = (counts.groupBy(*cols).agg(F.sum("n").alias("support"))
-                  .select(*[F.col(c).alias(f"_t_{c}") for c in cols], "support"))
-        keys = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in cols]
         if cols:
+            totals = (counts.groupBy(*cols).agg(F.sum("n").alias("support"))
+                      .select(*[F.col(c).alias(f"_t_{c}") for c in cols], "support"))
+            keys = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in cols]
             joined = counts.join(totals, reduce(lambda a, b: a & b, keys), "inner")
         else:
-            # Without features the totals are one row: broadcast it.
-            joined = (counts.withColumn("_g", F.lit(1))
-                      .join(F.broadcast(totals.withColumn("_g", F.lit(1))), "_g").drop("_g"))
+            joined = counts.withColumn("support", F.lit(total).cast("long"))
         scored = (joined.join(prior, F.col("label").eqNullSafe(F.col("_pl")), "inner")
                   .withColumn("score", (F.col("n") + smoothing * F.col("p"))
                               / (F.col("support") + smoothing)))
@@ -81,40 +82,42 @@ def fit(examples: DataFrame, smoothing: float = 100.0) -> DataFrame:
                 .agg(F.max(F.struct("score", F.col("label").isNull().alias("_null"),
                                     F.col("label").alias("label"))).alias("top"),
                      F.first("support").alias("support")))
-        prior_score = F.col("fav_p") * smoothing / (F.col("support") + smoothing)
+        prior_score = F.lit(fav_p * smoothing) / (F.col("support") + smoothing)
         use_top = F.col("top.score") >= prior_score
-        chosen = (best.withColumn("_g", F.lit(1))
-                  .join(F.broadcast(favourite), "_g").drop("_g")
-                  .select(*cols,
-                          F.when(use_top, F.col("top.label")).otherwise(F.col("fav"))
-                          .alias("predicted"), "support",
-                          F.when(use_top, F.col("top.score")).otherwise(prior_score)
-                          .alias("confidence")))
         filled = [F.col(c) if c in cols else F.lit(None).cast(examples.schema[c].dataType)
                   .alias(c) for c in FEATURES]
-        tables.append(chosen.select(F.lit(level).alias("level"), *filled, "predicted",
-                                    "support", "confidence"))
-    return reduce(DataFrame.unionByName, tables)
+        tables.append(best.select(
+            F.lit(level).alias("level"), *filled,
+            F.when(use_top, F.col("top.label")).otherwise(F.lit(fav_label).cast("string"))
+            .alias("predicted"),
+            "support",
+            F.when(use_top, F.col("top.score")).otherwise(prior_score).alias("confidence")))
+    return reduce(DataFrame.unionByName, tables).checkpoint(eager=True)
 
 
 def predict(rows: DataFrame, model: DataFrame, min_support: int = 30) -> DataFrame:
     """Each row's prediction from the most specific level with enough support."""
     out = rows
+    usable = model.where(F.col("support") >= min_support)
     for level, cols in enumerate(FEATURE_LEVELS):
-        part = (model.where((F.col("level") == level) & (F.col("support") >= min_support))
+        if not cols:
+            continue
+        part = (usable.where(F.col("level") == level)
                 .select(*[F.col(c).alias(f"_m{level}_{c}") for c in cols],
                         F.struct("predicted", "support", "confidence", "level")
                         .alias(f"_p{level}")))
-        if cols:
-            cond = reduce(lambda a, b: a & b,
-                          [F.col(c).eqNullSafe(F.col(f"_m{level}_{c}")) for c in cols])
-            out = out.join(part, cond, "left").drop(*[f"_m{level}_{c}" for c in cols])
-        else:
-            # The global level is an aggregation without keys: at most one row,
-            # so broadcasting it is bounded whatever the data volume.
-            out = (out.withColumn("_g", F.lit(1))
-                   .join(F.broadcast(part.withColumn("_g", F.lit(1))), "_g", "left").drop("_g"))
-    best = F.coalesce(*[F.col(f"_p{level}") for level in range(len(FEATURE_LEVELS))])
+        cond = reduce(lambda a, b: a & b,
+                      [F.col(c).eqNullSafe(F.col(f"_m{level}_{c}")) for c in cols])
+        out = out.join(part, cond, "left").drop(*[f"_m{level}_{c}" for c in cols])
+    # The level without features is one row: carried as a literal.
+    overall = usable.where(F.col("level") == len(FEATURE_LEVELS) - 1).first()
+    fallback = (F.struct(F.lit(overall["predicted"]).cast("string").alias("predicted"),
+                         F.lit(overall["support"]).cast("long").alias("support"),
+                         F.lit(overall["confidence"]).cast("double").alias("confidence"),
+                         F.lit(overall["level"]).alias("level"))
+                if overall is not None else F.lit(None))
+    best = F.coalesce(*[F.col(f"_p{level}") for level, cols in enumerate(FEATURE_LEVELS)
+                        if cols], fallback)
     return (out.withColumn("_best", best)
             .select("order_line_sid", "invoice_line_sid", "package_no",
                     F.col("_best.predicted").alias("predicted_message"),
@@ -125,7 +128,12 @@ def predict(rows: DataFrame, model: DataFrame, min_support: int = 30) -> DataFra
 
 def remote_status_prediction(spark: SparkSession, location: str,
                              min_support: int = 30) -> DataFrame:
-    """Predicted remote status for every undecided report row, with the evidence behind it."""
-    rows = undecided_rows(spark, location)
+    """Predicted remote status for every undecided report row, with the evidence behind it.
+
+    The undecided rows are computed once (checkpointed) and serve both as the
+    source of labelled examples and as the rows to predict.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = undecided_rows(spark, location).checkpoint(eager=True)
     model = fit(labelled(rows, answer_keys(spark, location)))
     return predict(rows, model, min_support)
