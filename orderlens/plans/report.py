@@ -128,21 +128,39 @@ def require(col: str, label: str):
     return F.when(c.isNull(), F.raise_error(F.lit(f"report row without {label}"))).otherwise(c)
 
 
-def shape_response(rows: DataFrame) -> DataFrame:
+def missing_fields() -> "F.Column":
+    """Names of the missing required fields of a report row, joined by ',' (NULL if none)."""
+    names = F.concat_ws(",",
+                        F.when(F.col("package_no").isNull(), F.lit("package_no")),
+                        F.when(F.col("alu").isNull(), F.lit("alu")),
+                        F.when(F.col("created_date").isNull(), F.lit("created_date")))
+    return F.nullif(names, F.lit(""))
+
+
+def shape_response(rows: DataFrame, on_error: str = "fail") -> DataFrame:
     """Response rows: fixed names, '0' for missing text, doubles for numbers.
 
-    A row without package, item code or creation date fails the whole job.
+    With ``on_error='fail'`` a row without package, item code or creation date
+    fails the whole job; with ``'keep'`` such rows are kept and an ``error``
+    column names the missing fields (NULL on good rows).
     """
+    if on_error not in ("fail", "keep"):
+        raise ValueError("on_error is 'fail' or 'keep'")
+    keep = on_error == "keep"
     def text(col: str, name: str):
         return F.coalesce(F.col(col), F.lit("0")).alias(name)
 
     def number(col: str, name: str):
         return F.coalesce(F.col(col).cast("double"), F.lit(0.0)).alias(name)
 
+    def required(col: str, label: str):
+        return F.col(col) if keep else require(col, label)
+
+    extra = [F.concat(F.lit("missing "), missing_fields()).alias("error")] if keep else []
     return rows.select(
-        require("package_no", "package number").alias("package_no1"),
-        require("alu", "item code").alias("alu1"),
-        F.date_format(require("created_date", "creation date"), "yyyy-MM-dd")
+        required("package_no", "package number").alias("package_no1"),
+        required("alu", "item code").alias("alu1"),
+        F.date_format(required("created_date", "creation date"), "yyyy-MM-dd")
         .alias("created_date1"),
         text("ship_date", "ship_date1"),
         text("phone", "bt_primary_phone_no1"),
@@ -159,17 +177,19 @@ def shape_response(rows: DataFrame) -> DataFrame:
         number("deposit_paid", "so_deposit_amt_paid1"),
         number("gift_card", "cgc1"),
         number("order_doc_no", "doc_no1"),
+        *extra,
     )
 
 
 def job_order_report(spark: SparkSession, location: str,
-                     filters: ReportFilters | None = None) -> DataFrame:
+                     filters: ReportFilters | None = None, on_error: str = "fail") -> DataFrame:
     """Answer a job-order report request: shaped rows under optional filters.
 
     Filter dates are validated when ``filters`` is built, before any row is read.
+    See :func:`shape_response` for ``on_error``.
     """
     filters = filters or ReportFilters()
-    return shape_response(job_order_report_rows(spark, location, filters))
+    return shape_response(job_order_report_rows(spark, location, filters), on_error)
 
 
 def eligible_order_headers(spark: SparkSession, location: str) -> DataFrame:
@@ -242,14 +262,9 @@ def order_line_balance(spark: SparkSession, location: str) -> DataFrame:
 
 def report_required_fields_check(spark: SparkSession, location: str) -> DataFrame:
     """Report rows that would fail the shaped report: which required fields are missing."""
-    rows = report_detail(scan_tables(spark, location))
-    missing = F.concat_ws(",",
-                          F.when(F.col("package_no").isNull(), F.lit("package_no")),
-                          F.when(F.col("alu").isNull(), F.lit("alu")),
-                          F.when(F.col("created_date").isNull(), F.lit("created_date")))
-    return (rows.where(F.col("package_no").isNull() | F.col("alu").isNull()
-                       | F.col("created_date").isNull())
-            .select("order_line_sid", "invoice_line_sid", missing.alias("missing")))
+    rows = report_rows(scan_tables(spark, location))
+    return (rows.select("order_line_sid", "invoice_line_sid", missing_fields().alias("missing"))
+            .where(F.col("missing").isNotNull()))
 
 
 def invoice_header_attach(spark: SparkSession, location: str) -> DataFrame:

@@ -255,3 +255,43 @@ def test_batch_answers_in_list_order_with_first_failure(spark):
 def test_decimal_amounts_are_exact(spark):
     r = one(spark, document_item=[base_line(qty=D("0.3333"), price=D("0.0003"))])
     assert r["order_amount"] == Decimal("0.00009999")
+
+
+def test_keep_mode_reports_missing_fields_instead_of_failing(spark):
+    location = write_tables(spark, document=[base_header()],
+                            document_item=[base_line(alu=None), base_line(sid=5)])
+    shaped = {r.alu1: r.error for r in R.job_order_report(spark, location, on_error="keep").collect()}
+    assert shaped == {None: "missing alu", "A1": None}
+
+
+def test_keep_mode_export_carries_lookup_errors(spark):
+    replies = [dict(fetch_id=1, package_no="P1", fetched_at=dt.datetime(2024, 3, 1),
+                    http_status=503, body="unavailable")]
+    location = write_tables(spark, status_response=replies, document=[base_header()],
+                            document_item=[base_line()])
+    import os
+    import tempfile
+    out = os.path.join(tempfile.mkdtemp(prefix="orderlens-keep-"), "export")
+    assert X.export_job_orders(spark, location, out, on_error="keep") == 1
+    back = spark.read.option("header", "true").csv(out).collect()[0]
+    assert back["order_status"] == "Work Order Raised"
+    assert back["error"] == "503: Failed to fetch job order status"
+
+
+def test_typed_scan_rejects_missing_and_mistyped_columns(spark):
+    import os
+    from orderlens.sources.tables import SchemaMismatch, table_row_counts
+    location = write_tables(spark, document=[base_header()], document_item=[base_line()])
+    assert {r.table_name: r.row_count for r in table_row_counts(spark, location).collect()} == {
+        "document": 1, "document_item": 1, "vou_item": 0, "voucher": 0, "tender": 0}
+    bad = write_tables(spark)
+    spark.createDataFrame([(1, "x")], "sid bigint, doc_sid string").write.mode("overwrite").parquet(
+        os.path.join(bad, "tender.parquet"))
+    with pytest.raises(SchemaMismatch):
+        table_row_counts(spark, bad)
+    typed = write_tables(spark)
+    spark.createDataFrame([(1, "x", 2, "n", 3.5)],
+                          "sid bigint, doc_sid string, x int, tender_name string, amount double"
+                          ).write.mode("overwrite").parquet(os.path.join(typed, "tender.parquet"))
+    with pytest.raises(SchemaMismatch):
+        table_row_counts(spark, typed)
