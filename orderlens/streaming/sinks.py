@@ -57,13 +57,54 @@ class EpochRuns:
 
 
 class KeyedUpdates(EpochRuns):
-    """Rows emitted by an update-mode stream; the latest epoch's row wins per key."""
+    """Rows emitted by an update-mode stream; the latest epoch's row wins per key.
+
+    :meth:`compact` folds everything up to the newest epoch into a committed
+    base snapshot (``<path>/base=<n>-<id>/``); readers then merge only the
+    newest base with the epochs after it, so reads stay bounded however many
+    micro-batches have run.  Replayed epochs already folded into a base are
+    skipped on write.
+    """
 
     def __init__(self, path: str, schema: T.StructType, keys: list[str]):
         super().__init__(path, schema)
         self.keys = keys
 
+    def _base(self, spark: SparkSession) -> tuple[int, str] | None:
+        jvm = spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(self.path + "/base=*/_SUCCESS")
+        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = []
+        for status in fs.globStatus(pattern) or []:
+            folder = status.getPath().getParent()
+            found.append((int(folder.getName()[len("base="):].split("-")[0]), folder.toString()))
+        return max(found) if found else None
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        base = self._base(df.sparkSession)
+        if base is not None and epoch <= base[0]:
+            return
+        super().write(df, epoch)
+
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        rows = super().read_all(spark)
+        base = self._base(spark)
+        if base is None:
+            return rows
+        snapshot = (spark.read.schema(self.schema).parquet(base[1])
+                    .withColumn(EPOCH, F.lit(base[0]).cast("long")))
+        return rows.where(F.col(EPOCH) > base[0]).unionByName(snapshot)
+
     def read(self, spark: SparkSession) -> DataFrame:
         w = Window.partitionBy(*self.keys).orderBy(F.desc(EPOCH))
         return (self.read_all(spark).withColumn("_rank", F.row_number().over(w))
                 .where(F.col("_rank") == 1).drop("_rank", EPOCH))
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current latest row per key as a base snapshot at the newest epoch."""
+        committed = self._committed(spark)
+        base = self._base(spark)
+        newest = max(committed) if committed else None
+        if newest is None or (base is not None and base[0] >= newest):
+            return
+        self.read(spark).write.parquet(f"{self.path}/base={newest:09d}-{uuid.uuid4().hex}")

@@ -104,3 +104,20 @@ def test_order_request_stream_equals_batch_summary(spark, sf001):
                              lambda **kw: J.request_summary_stream(spark, root, **kw))
     assert_same_rows(spark_rows(sink.read(spark)),
                      spark_rows(RQ.order_request_summary(spark, sf001)))
+
+
+def test_compaction_keeps_the_latest_rows(spark, sf001):
+    root, files = _arrivals(sf001, "status_response", 4)
+    out = tempfile.mkdtemp(prefix="orderlens-stream-out-")
+    output, checkpoint = os.path.join(out, "table"), os.path.join(out, "cp")
+    _arrive(root, "status_response", files[:2])
+    sink, _ = J.latest_status_stream(spark, root, output=output, checkpoint=checkpoint,
+                                     max_files=1)
+    sink.compact(spark)
+    _arrive(root, "status_response", files[2:])
+    sink, _ = J.latest_status_stream(spark, root, output=output, checkpoint=checkpoint,
+                                     max_files=1)
+    expected = RM.answer_keys(spark, sf001).select(S.LATEST_COLUMNS)
+    assert_same_rows(spark_rows(sink.read(spark)), spark_rows(expected))
+    sink.compact(spark)
+    assert_same_rows(spark_rows(sink.read(spark)), spark_rows(expected))
