@@ -80,9 +80,15 @@ class ReplayTransport:
         self.responses = responses
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        latest = latest_fetches(self.responses)
-        return (keys.select("package_no")
-                .join(latest, "package_no", "left")
+        """The latest fetch of each requested key.
+
+        The log is narrowed to requested keys first (a semi-join, broadcast by
+        adaptive execution when the key set is small), so replies of other
+        packages never reach the aggregation.
+        """
+        keys = keys.select("package_no")
+        wanted = self.responses.join(keys, "package_no", "left_semi")
+        return (keys.join(latest_fetches(wanted), "package_no", "left")
                 .select(REPLY_COLUMNS))
 
 
