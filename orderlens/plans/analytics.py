@@ -262,7 +262,7 @@ def lead_time_quantiles_by_store(spark: SparkSession, location: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _DETAIL = f"""(SELECT r.*, h.store_no, h.sid AS header_sid,
        CAST(COALESCE(h.total_deposit_taken, 0) AS DECIMAL(18,4)) AS deposit,

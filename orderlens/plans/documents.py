@@ -87,7 +87,7 @@ def order_returns(spark: SparkSession, location: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): walk each chain one step at a time.
+# Expected-result SQL (DuckDB): walk each chain one step at a time.
 
 FOLLOW_UP_CHAIN_ROOT_SQL = """
 WITH RECURSIVE walk(start, cur, depth, seen, cyclic) AS (

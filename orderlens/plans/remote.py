@@ -240,7 +240,7 @@ def repeated_package_requests(spark: SparkSession, location: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the queries that need no XML parsing.
+# Expected-result SQL (DuckDB) for the queries that need no XML parsing.
 
 PACKAGE_LIST_EXPLODE_SQL = """
 SELECT request_id, CAST(pos - 1 AS INTEGER) AS pos, package_numbers[pos] AS package_no

@@ -299,7 +299,7 @@ def undecided_keys(rows: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each query returns, used by the tests.
+# Expected-result SQL (DuckDB) stating what each query returns, used by the tests.
 # Views are named after the tables.  Correlated subqueries are used for the
 # follow-up flag and the gift card so the formulation differs from the plan.
 

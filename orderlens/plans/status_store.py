@@ -160,7 +160,7 @@ def status_refetch_needed(spark: SparkSession, location: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 STATUS_RESPONSE_ARCHIVE_SQL = """
 SELECT DISTINCT fetch_id, package_no, fetched_at, body FROM status_response WHERE http_status = 200

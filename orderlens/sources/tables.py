@@ -119,7 +119,7 @@ def table_row_counts(spark: SparkSession, location: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB) for the row counts.
+# Expected-result SQL (DuckDB) for the row counts.
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
     for name in schemas.ORDER_TABLES)

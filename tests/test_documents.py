@@ -14,7 +14,7 @@ from tests.conftest import duck
     (D.follow_up_chain_root, D.FOLLOW_UP_CHAIN_ROOT_SQL),
     (D.order_returns, D.ORDER_RETURNS_SQL),
 ], ids=["follow_up_chain_root", "order_returns"])
-def test_matches_reference_sql(spark, request, scale, query, sql):
+def test_matches_expected_sql(spark, request, scale, query, sql):
     location = request.getfixturevalue(scale)
     assert_same_rows(spark_rows(query(spark, location)), duck_rows(duck(location), sql))
 

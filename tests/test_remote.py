@@ -128,7 +128,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_expected_sql(spark, sf001, query, sql):
     assert_same_rows(spark_rows(query(spark, sf001)), duck_rows(duck(sf001), sql))
 
 
