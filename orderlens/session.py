@@ -17,14 +17,32 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Target size of one shuffle partition; small enough to sort and aggregate in
+# executor memory without heavy spilling, large enough to keep task counts sane.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Initial shuffle partition count for an expected shuffle volume.
+
+    Adaptive execution later coalesces partitions that come out small, so it
+    is safer to start high than low.
+    """
+    return max(1, -(-shuffle_bytes // partition_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "orderlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  expected_shuffle_bytes: int | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and skew handling on.
 
-    ``shuffle_partitions`` should be sized so one partition fits comfortably
-    in executor memory at the data volume being processed; adaptive execution
-    then coalesces small partitions and splits skewed ones at run time.
+    Give ``shuffle_partitions`` directly, or ``expected_shuffle_bytes`` (about
+    the size of the largest table read, e.g. ``document_item``) to size them at
+    128 MB each; adaptive execution then coalesces small partitions towards the
+    same advisory size and splits skewed ones at run time.
     """
+    if shuffle_partitions is None and expected_shuffle_bytes:
+        shuffle_partitions = shuffle_partitions_for(expected_shuffle_bytes)
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -34,7 +52,8 @@ def build_session(master: str | None = None, app_name: str = "orderlens",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES)))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
