@@ -12,7 +12,6 @@ Both tables grow by runs over new replies and are safe to rerun or resume:
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from orderlens.plans.remote import answer_keys
 from orderlens.plans.report import report_detail, undecided_keys
 from orderlens.session import new_output_dir
 from orderlens.sinks.files import RunTable
+from orderlens.streaming.sinks import KeyedUpdates
 from orderlens.sources.tables import read_table, scan_tables
 
 ARCHIVE_SCHEMA = T.StructType([
@@ -68,45 +68,37 @@ def status_response_archive(spark: SparkSession, location: str,
 
 
 class LatestStatusTable:
-    """One row per package with the outcome of its latest fetch, kept in versions.
-
-    Each merge writes a complete new version under ``<path>/v=<n>-<id>/``;
-    readers use the highest committed version, so a merge that stops early
-    leaves the table as it was.
+    """One row per package with the outcome of its latest fetch, merged incrementally.
+
+    Stored as a keyed epoch table: each merge writes, as one committed epoch,
+    only the packages whose fetch in the increment is later than the stored one
+    (greater ``fetched_at``, ties to greater ``fetch_id``); readers take the
+    newest epoch per package.  A merge that stops early leaves no committed
+    epoch, a repeated or older increment writes nothing new, and
+    :meth:`compact` folds epochs into a base snapshot.  One writer at a time.
     """
 
     def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def _versions(self, spark: SparkSession) -> list[tuple[int, str]]:
-        jvm = spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(self.path + "/v=*/_SUCCESS")
-        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        found = []
-        for status in fs.globStatus(pattern) or []:
-            folder = status.getPath().getParent()
-            number = int(folder.getName()[2:].split("-")[0])
-            found.append((number, folder.toString()))
-        return sorted(found)
+        self.table = KeyedUpdates(path, LATEST_SCHEMA, ["package_no"])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        versions = self._versions(spark)
-        if not versions:
-            return spark.createDataFrame([], LATEST_SCHEMA)
-        return spark.read.schema(LATEST_SCHEMA).parquet(versions[-1][1])
+        return self.table.read(spark)
+
+    def compact(self, spark: SparkSession) -> None:
+        self.table.compact(spark)
 
     def merge(self, responses: DataFrame) -> None:
         """Merge an increment of fetches: a stored row changes only for a later fetch."""
         spark = responses.sparkSession
-        versions = self._versions(spark)
-        number = versions[-1][0] + 1 if versions else 0
         incoming = with_outcome(latest_fetches(responses)).select(LATEST_COLUMNS)
-        candidates = self.read(spark).unionByName(incoming)
-        pick = F.max(F.struct("fetched_at", "fetch_id", "http_status", "message", "error"))
-        merged = (candidates.groupBy("package_no").agg(pick.alias("p"))
-                  .select("package_no", "p.fetch_id", "p.fetched_at", "p.http_status",
-                          "p.message", "p.error"))
-        merged.write.parquet(f"{self.path}/v={number:06d}-{uuid.uuid4().hex}")
+        stored = self.read(spark).select(
+            "package_no", F.col("fetched_at").alias("_at"), F.col("fetch_id").alias("_id"))
+        later = ((F.col("_at").isNull())
+                 | (F.col("fetched_at") > F.col("_at"))
+                 | ((F.col("fetched_at") == F.col("_at")) & (F.col("fetch_id") > F.col("_id"))))
+        newer = (incoming.join(stored, "package_no", "left").where(later)
+                 .select(LATEST_COLUMNS))
+        self.table.write(newer, self.table.next_epoch(spark))
 
 
 def package_latest_status(spark: SparkSession, location: str,

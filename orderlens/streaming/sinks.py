@@ -100,6 +100,14 @@ class KeyedUpdates(EpochRuns):
         return (self.read_all(spark).withColumn("_rank", F.row_number().over(w))
                 .where(F.col("_rank") == 1).drop("_rank", EPOCH))
 
+    def next_epoch(self, spark: SparkSession) -> int:
+        """The epoch number after every committed epoch and base (for batch writers)."""
+        numbers = list(self._committed(spark))
+        base = self._base(spark)
+        if base is not None:
+            numbers.append(base[0])
+        return max(numbers) + 1 if numbers else 0
+
     def compact(self, spark: SparkSession) -> None:
         """Write the current latest row per key as a base snapshot at the newest epoch."""
         committed = self._committed(spark)

@@ -134,8 +134,10 @@ def test_latest_status_merges_increments_in_any_order(spark, sf001):
              responses.where((F.col("fetched_at") >= edges[0]) & (F.col("fetched_at") < edges[1])),
              responses.where(F.col("fetched_at") >= edges[1])]
     table = S.LatestStatusTable(os.path.join(_scratch(), "latest"))
-    for part in (parts[2], parts[0], parts[1], parts[2]):
+    for i, part in enumerate((parts[2], parts[0], parts[1], parts[2])):
         table.merge(part)
+        if i == 1:
+            table.compact(spark)
     expected = RM.answer_keys(spark, sf001).select(S.LATEST_COLUMNS)
     assert_same_rows(spark_rows(table.read(spark)), spark_rows(expected))
 
