@@ -1,0 +1 @@
+"""Building blocks of the report and of remote status lookups."""

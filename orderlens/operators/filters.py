@@ -25,7 +25,7 @@ FINAL_STATUS = 4
 EXCLUDED_STORES = (48, 65)
 
 
-def is_order(document: DataFrame | None = None) -> Column:
+def is_order() -> Column:
     """Receipt type 2 (order) or NULL."""
     rt = F.col("receipt_type")
     return (rt == ORDER_RECEIPT_TYPE) | rt.isNull()

@@ -1,0 +1 @@
+"""The jobs: report, export, remote statuses, requests, summaries, quality checks."""

@@ -1,0 +1 @@
+"""Declared schemas, typed Parquet scans and partitioned database reads."""
