@@ -96,7 +96,7 @@ class ReportFilters:
             preds.append(F.col("bt_primary_phone_no") == F.lit(self.customer))
         if self.from_date is not None:
             preds.append(F.col("created_datetime") >= day_start(self.from_date))
-        if self.to_date is not None:
+        if self.to_date is not None and self.to_date < dt.date.max:
             preds.append(F.col("created_datetime") < day_start(self.to_date + dt.timedelta(days=1)))
         return preds
 

@@ -295,3 +295,8 @@ def test_typed_scan_rejects_missing_and_mistyped_columns(spark):
                           ).write.mode("overwrite").parquet(os.path.join(typed, "tender.parquet"))
     with pytest.raises(SchemaMismatch):
         table_row_counts(spark, typed)
+
+
+def test_extreme_day_bounds(spark):
+    assert len(rows(spark, filters=ReportFilters(from_date="0001-1-1", to_date="9999-12-31"))) == 1
+    assert rows(spark, filters=ReportFilters(from_date="2024-3-11", to_date="2024-3-10")) == []
