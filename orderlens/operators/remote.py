@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import ssl
+import uuid
 import urllib.error
 import urllib.request
 from collections.abc import Callable
@@ -153,11 +154,12 @@ class HttpTransport:
 
 
 def fetch_once(keys: DataFrame, transport, replies_path: str | None = None) -> DataFrame:
-    """Replies for distinct keys, written to ``replies_path`` before use.
+    """Replies for distinct keys, written under ``replies_path`` before use.
 
     When a path is given the replies (every HTTP 200 body included) are
-    archived there and read back, so the service is called exactly once per
-    key per run.  Without a path the replies stay a lazy plan, which is only
+    archived in a new folder ``<replies_path>/run=<id>`` and read back, so the
+    service is called exactly once per key per run and earlier archives are
+    kept.  Without a path the replies stay a lazy plan, which is only
     appropriate for a deterministic (replayed) transport.
     """
     replies = transport.fetch(keys.where(F.col("package_no").isNotNull()).distinct())
@@ -165,8 +167,9 @@ def fetch_once(keys: DataFrame, transport, replies_path: str | None = None) -> D
         if not transport.deterministic:
             raise ValueError("a live transport needs a path to archive its replies")
         return replies
-    replies.write.mode("overwrite").parquet(replies_path)
-    return replies.sparkSession.read.parquet(replies_path)
+    target = f"{replies_path.rstrip('/')}/run={uuid.uuid4().hex}"
+    replies.write.parquet(target)
+    return replies.sparkSession.read.parquet(target)
 
 
 def with_outcome(replies: DataFrame) -> DataFrame:
