@@ -92,3 +92,24 @@ def test_filters_never_add_rows(spark, sf0001, given_filters):
     everything = R.job_order_report_rows(spark, sf0001).count()
     filtered = R.job_order_report_rows(spark, sf0001, ReportFilters(**given_filters)).count()
     assert filtered <= everything
+
+
+def test_partitioning_changes_nothing(spark, sf0001):
+    from orderlens.plans import analytics as A
+    from orderlens.plans import remote as RM
+    from tests.compare import assert_same_rows, spark_rows
+    queries = [R.job_order_report_rows, A.order_rollup, RM.package_status_changes,
+               RM.repeated_package_requests]
+    conf = spark.conf
+    saved = (conf.get("spark.sql.shuffle.partitions"), conf.get("spark.sql.adaptive.enabled"))
+    results = []
+    try:
+        for parts in ("1", "13"):
+            conf.set("spark.sql.shuffle.partitions", parts)
+            conf.set("spark.sql.adaptive.enabled", "false")
+            results.append([spark_rows(q(spark, sf0001)) for q in queries])
+    finally:
+        conf.set("spark.sql.shuffle.partitions", saved[0])
+        conf.set("spark.sql.adaptive.enabled", saved[1])
+    for one, many in zip(*results):
+        assert_same_rows(one, many)
