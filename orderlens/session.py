@@ -102,25 +102,36 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per SparkContext).
 
     Jobs with pandas UDFs or ``mapInPandas`` run package code on executors.
-    When the package is not installed there, it is zipped on the driver and
-    distributed with ``addPyFile``, as ``--py-files`` would.
+    When the package is not installed there, it is zipped in memory, written
+    to the shared folder and distributed with ``addPyFile``, as ``--py-files``
+    would.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="orderlens-code-"), "orderlens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, root))
-    sc.addPyFile(archive)
+    target = f"{shared_dir(spark)}/code/{uuid.uuid4().hex}/orderlens.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(hpath)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
 
 
