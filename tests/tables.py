@@ -1,4 +1,7 @@
-"""Small hand-built order tables written as Parquet under the declared schemas."""
+"""Small hand-built order tables written as Parquet under the declared schemas.
+
+All names, phone numbers, packages and amounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 

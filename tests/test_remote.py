@@ -17,6 +17,7 @@ from tests.conftest import duck
 NOT_FOUND = "Order not found in JDE"
 
 
+# Reply bodies below are made up for the test.
 @pytest.mark.parametrize("body,expected", [
     ("<r><a><message>A</message></a><message>B</message></r>", ("A", False, True)),
     ("<r/>", (None, False, False)),

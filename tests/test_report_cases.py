@@ -215,6 +215,7 @@ def test_export_cleans_text_and_fills_undecided_from_latest_reply(spark):
 
 
 def test_export_fails_on_failed_lookup(spark):
+    # A made-up failed reply for the test.
     replies = [dict(fetch_id=1, package_no="P1", fetched_at=dt.datetime(2024, 3, 1),
                     http_status=503, body="unavailable")]
     location = write_tables(spark, status_response=replies, document=[base_header()],
@@ -224,6 +225,7 @@ def test_export_fails_on_failed_lookup(spark):
 
 
 def test_batch_answers_in_list_order_with_first_failure(spark):
+    # Made-up replies and requests for the test.
     replies = [
         dict(fetch_id=1, package_no="P1", fetched_at=dt.datetime(2024, 3, 1), http_status=200,
              body="<r><message>A</message></r>"),
