@@ -4,9 +4,10 @@ Both tables grow by runs over new replies and are safe to rerun or resume:
 
 * the archive appends each HTTP 200 fetch once (anti-join on ``fetch_id``
   against committed runs, then a new committed run folder);
-* the latest-status table keeps one row per package and is advanced by
-  merging increments into a new committed version; an older fetch never
-  replaces a newer one, so increments may arrive in any order or twice.
+* the latest-status table keeps one row per package; each increment writes,
+  as one committed epoch, only the packages whose fetch is later than the
+  stored one, so an older fetch never replaces a newer one and increments may
+  arrive in any order or twice.
 """
 
 from __future__ import annotations
