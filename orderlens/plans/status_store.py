@@ -152,6 +152,36 @@ def status_refetch_needed(spark: SparkSession, location: str,
             .where(F.col("reason").isNotNull()))
 
 
+def stale_status_by_store(spark: SparkSession, location: str,
+                          as_of: dt.datetime = dt.datetime(2025, 1, 1),
+                          max_age_days: int = 30) -> DataFrame:
+    """Per store, undecided report lines whose package needs a fresh status lookup.
+
+    A line counts when its package was never fetched, its latest fetch failed,
+    or that fetch is older than ``max_age_days`` at ``as_of`` (lines without a
+    package are left out).  Shows the refetch workload per branch.
+    """
+    rows = (report_detail(scan_tables(spark, location))
+            .where((F.col("order_status") == WORK_ORDER_RAISED) & F.col("package_no").isNotNull())
+            .select("store_no", "order_line_sid", "package_no"))
+    keys = rows.select("package_no")
+    answers = answer_keys(spark, location, keys)
+    cutoff = (F.lit((as_of - dt.timedelta(days=max_age_days)).strftime("%Y-%m-%d %H:%M:%S"))
+              .cast("timestamp_ntz"))
+    reason = (F.when(F.col("fetch_id").isNull(), "never fetched")
+              .when(F.col("error").isNotNull(), "failed")
+              .when(F.col("fetched_at") < cutoff, "stale"))
+    flagged = (answers.select("package_no", reason.alias("reason"))
+               .where(F.col("reason").isNotNull()))
+    lines = rows.join(flagged, "package_no", "inner")
+    return (lines.groupBy("store_no")
+            .agg(F.countDistinct("order_line_sid").alias("lines"),
+                 F.countDistinct("package_no").alias("packages"),
+                 F.count(F.when(F.col("reason") == "never fetched", 1)).alias("never_fetched"),
+                 F.count(F.when(F.col("reason") == "failed", 1)).alias("failed"),
+                 F.count(F.when(F.col("reason") == "stale", 1)).alias("stale")))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB).
 

@@ -173,3 +173,30 @@ def test_due_quantiles_within_rank_error(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks, (store, q, value)
             assert min(abs(rank - q * n) for rank in ranks) <= max(1.0, math.ceil(0.01 * n))
+
+
+def test_stale_status_by_store(spark, sf001):
+    pdf = pd.read_parquet(os.path.join(sf001, "status_response.parquet"))
+    latest = pdf.sort_values(["package_no", "fetched_at", "fetch_id"]).groupby("package_no").tail(1)
+    last = {r.package_no: r.fetched_at.to_pydatetime() for r in latest.itertuples()}
+    answers = _brute_latest_answers(sf001)
+    cutoff = dt.datetime(2025, 1, 1) - dt.timedelta(days=30)
+    per_store = defaultdict(lambda: [set(), set(), 0, 0, 0])
+    for r in _report(sf001):
+        pkg = r["package_no"]
+        if r["order_status"] != "Work Order Raised" or pkg is None:
+            continue
+        if pkg not in last:
+            reason = 2
+        elif answers[pkg][1] is not None:
+            reason = 3
+        elif last[pkg] < cutoff:
+            reason = 4
+        else:
+            continue
+        entry = per_store[r["store_no"]]
+        entry[0].add(r["order_line_sid"])
+        entry[1].add(pkg)
+        entry[reason] += 1
+    expected = [(store, len(e[0]), len(e[1]), e[2], e[3], e[4]) for store, e in per_store.items()]
+    assert_same_rows(spark_rows(S.stale_status_by_store(spark, sf001)), expected)
