@@ -261,6 +261,40 @@ def lead_time_quantiles_by_store(spark: SparkSession, location: str,
             .select("store_no", "pairs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
+def voucher_receipt_lead_time(spark: SparkSession, location: str,
+                              accuracy: int = 10_000) -> DataFrame:
+    """Per store, days from order creation to the first vendor receipt for the line's package.
+
+    An order line of an eligible order is matched to voucher lines with its
+    item and package whose voucher is a receipt (type 0) and whose time is
+    known; the first such time gives the line's lead time in days (fraction,
+    possibly negative on odd data).  Per store: ``lines`` with a receipt,
+    ``avg_days`` and approximate ``p50_days`` / ``p90_days``.
+    """
+    from orderlens.operators.filters import eligible_orders
+    tables = scan_tables(spark, location)
+    headers = eligible_orders(tables.document).select(
+        F.col("sid").alias("h_sid"), "store_no", F.col("created_datetime").alias("ordered_at"))
+    lines = tables.document_item.select("doc_sid", "invn_sbs_item_sid", "package_no")
+    ordered = lines.join(headers, lines["doc_sid"] == headers["h_sid"], "inner")
+    receipts = (tables.vou_item
+                .where(F.col("item_note1").isNotNull() & (F.col("item_note1") != "")
+                       & F.col("created_datetime").isNotNull())
+                .join(tables.voucher.where(F.col("vou_type") == 0).select(F.col("sid").alias("v")),
+                      F.col("vou_sid") == F.col("v"), "left_semi")
+                .groupBy("item_sid", "item_note1")
+                .agg(F.min("created_datetime").alias("received_at")))
+    matched = ordered.join(receipts, (ordered["invn_sbs_item_sid"] == receipts["item_sid"])
+                           & (ordered["package_no"] == receipts["item_note1"]), "inner")
+    days = (F.timestamp_diff("MICROSECOND", F.col("ordered_at"), F.col("received_at"))
+            / F.lit(86_400_000_000.0))
+    q = F.percentile_approx(days, [0.5, 0.9], accuracy)
+    return (matched.groupBy("store_no")
+            .agg(F.count(F.lit(1)).alias("lines"), F.avg(days).alias("avg_days"), q.alias("q"))
+            .select("store_no", "lines", "avg_days", F.col("q")[0].alias("p50_days"),
+                    F.col("q")[1].alias("p90_days")))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB).
 
@@ -399,3 +433,17 @@ FROM (SELECT DISTINCT order_line_sid, store_no, line_amount,
 WHERE age >= 0
 GROUP BY 1, 2
 """
+
+VOUCHER_RECEIPT_DAYS_SQL = """
+SELECT h.store_no,
+       date_diff('microsecond', h.created_datetime, r.received_at) / 86400000000.0 AS days
+FROM document_item o
+JOIN document h ON h.sid = o.doc_sid
+JOIN (SELECT vi.item_sid, vi.item_note1, min(vi.created_datetime) AS received_at
+      FROM vou_item vi JOIN voucher v ON v.sid = vi.vou_sid AND v.vou_type = 0
+      WHERE vi.item_note1 IS NOT NULL AND vi.item_note1 <> '' AND vi.created_datetime IS NOT NULL
+      GROUP BY vi.item_sid, vi.item_note1) r
+  ON r.item_sid = o.invn_sbs_item_sid AND r.item_note1 = o.package_no
+WHERE (h.receipt_type = 2 OR h.receipt_type IS NULL) AND h.status = 4
+  AND h.order_doc_no IS NOT NULL AND h.store_no IS NOT NULL AND h.store_no NOT IN (48, 65)
+"""

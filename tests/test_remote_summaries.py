@@ -200,3 +200,20 @@ def test_stale_status_by_store(spark, sf001):
         entry[reason] += 1
     expected = [(store, len(e[0]), len(e[1]), e[2], e[3], e[4]) for store, e in per_store.items()]
     assert_same_rows(spark_rows(S.stale_status_by_store(spark, sf001)), expected)
+
+
+def test_voucher_receipt_lead_time(spark, sf001):
+    values = defaultdict(list)
+    for store, days in duck(sf001).execute(A.VOUCHER_RECEIPT_DAYS_SQL).fetchall():
+        values[store].append(float(days))
+    got = {r.store_no: r for r in A.voucher_receipt_lead_time(spark, sf001).collect()}
+    assert set(got) == set(values)
+    for store, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[store].lines == n
+        assert abs(got[store].avg_days - sum(vals) / n) < 1e-6
+        for q, value in ((0.5, got[store].p50_days), (0.9, got[store].p90_days)):
+            ranks = [i + 1 for i, v in enumerate(vals) if abs(v - value) < 1e-9]
+            assert ranks
+            assert min(abs(rank - q * n) for rank in ranks) <= max(1.0, math.ceil(0.01 * n))
