@@ -21,8 +21,9 @@ from orderlens.plans.report import REPORT_ROWS_SQL, invoice_pairs, report_detail
 from orderlens.sources.tables import read_table, scan_tables
 
 
-def _detail(spark: SparkSession, location: str) -> DataFrame:
-    return report_detail(scan_tables(spark, location))
+def _detail(spark: SparkSession, location: str, detail: DataFrame | None = None) -> DataFrame:
+    """The detailed report rows: ``detail`` when given (e.g. materialized once), else computed."""
+    return detail if detail is not None else report_detail(scan_tables(spark, location))
 
 
 def _sum_amount(col: str) -> F.Column:
@@ -43,9 +44,10 @@ def distinct_order_lines(rows: DataFrame) -> DataFrame:
                  F.max(F.col("invoice_line_sid").isNotNull()).alias("invoiced")))
 
 
-def status_summary_by_store(spark: SparkSession, location: str) -> DataFrame:
+def status_summary_by_store(spark: SparkSession, location: str,
+                            detail: DataFrame | None = None) -> DataFrame:
     """Report lines, orders and amounts per store and fulfilment status."""
-    return (_detail(spark, location).groupBy("store_no", "order_status")
+    return (_detail(spark, location, detail).groupBy("store_no", "order_status")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.countDistinct("header_sid").alias("orders"),
                  _sum_amount("order_amount").alias("order_amount"),
@@ -63,9 +65,10 @@ def _per_header(rows: DataFrame, *keys: str) -> DataFrame:
                  F.first("gift_card").alias("gift_card")))
 
 
-def monthly_branch_balance(spark: SparkSession, location: str) -> DataFrame:
+def monthly_branch_balance(spark: SparkSession, location: str,
+                           detail: DataFrame | None = None) -> DataFrame:
     """Monthly per-store ordered value, deposits, gift cards and balance, order money once."""
-    rows = _detail(spark, location).withColumn("month", F.trunc("created_date", "month"))
+    rows = _detail(spark, location, detail).withColumn("month", F.trunc("created_date", "month"))
     return (_per_header(rows, "store_no", "month").groupBy("store_no", "month")
             .agg(F.count(F.lit(1)).alias("orders"),
                  _sum_amount("order_amount").alias("order_amount"),
@@ -74,9 +77,10 @@ def monthly_branch_balance(spark: SparkSession, location: str) -> DataFrame:
                  _sum_amount("gift_card").alias("gift_card")))
 
 
-def customer_outstanding_balance(spark: SparkSession, location: str) -> DataFrame:
+def customer_outstanding_balance(spark: SparkSession, location: str,
+                                 detail: DataFrame | None = None) -> DataFrame:
     """Per customer phone (exact text): orders, lines, balance due and deposits once per order."""
-    rows = _detail(spark, location).where(F.col("phone").isNotNull())
+    rows = _detail(spark, location, detail).where(F.col("phone").isNotNull())
     return (_per_header(rows, "phone").groupBy("phone")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("rows").alias("lines"),
@@ -84,9 +88,10 @@ def customer_outstanding_balance(spark: SparkSession, location: str) -> DataFram
                  _sum_amount("deposit").alias("deposit")))
 
 
-def order_rollup(spark: SparkSession, location: str) -> DataFrame:
+def order_rollup(spark: SparkSession, location: str,
+                 detail: DataFrame | None = None) -> DataFrame:
     """One row per reported order: line counts, value, deposit, gift card, balance, status mix."""
-    rows = _detail(spark, location)
+    rows = _detail(spark, location, detail)
     per_line = (rows.groupBy("header_sid", "order_line_sid")
                 .agg(F.count(F.lit(1)).alias("rows"),
                      F.max(F.col("invoice_line_sid").isNotNull()).alias("invoiced"),
@@ -117,9 +122,10 @@ def order_rollup(spark: SparkSession, location: str) -> DataFrame:
                     "gift_card", "status_mix"))
 
 
-def employee_fulfilment_summary(spark: SparkSession, location: str) -> DataFrame:
+def employee_fulfilment_summary(spark: SparkSession, location: str,
+                                detail: DataFrame | None = None) -> DataFrame:
     """Per employee: order lines taken, delivered, cancelled, undecided, and their value."""
-    lines = distinct_order_lines(_detail(spark, location))
+    lines = distinct_order_lines(_detail(spark, location, detail))
     status = F.col("order_status")
     return (lines.groupBy("employee")
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -129,22 +135,24 @@ def employee_fulfilment_summary(spark: SparkSession, location: str) -> DataFrame
                  _sum_amount("line_amount").alias("order_amount")))
 
 
-def item_demand_by_month(spark: SparkSession, location: str) -> DataFrame:
+def item_demand_by_month(spark: SparkSession, location: str,
+                         detail: DataFrame | None = None) -> DataFrame:
     """Monthly ordered quantity and value per item code."""
-    lines = distinct_order_lines(_detail(spark, location))
+    lines = distinct_order_lines(_detail(spark, location, detail))
     return (lines.groupBy("alu", F.trunc("created_date", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  _sum_amount("qty").alias("qty"),
                  _sum_amount("line_amount").alias("order_amount")))
 
 
-def top_items_by_branch(spark: SparkSession, location: str, top: int = 5) -> DataFrame:
+def top_items_by_branch(spark: SparkSession, location: str, top: int = 5,
+                        detail: DataFrame | None = None) -> DataFrame:
     """The ``top`` item codes by ordered value in each store (ties: smaller code first).
 
     The rank filter right after the window lets Spark keep only the top rows
     per store on the map side before the shuffle.
     """
-    lines = distinct_order_lines(_detail(spark, location)).where(F.col("alu").isNotNull())
+    lines = distinct_order_lines(_detail(spark, location, detail)).where(F.col("alu").isNotNull())
     totals = lines.groupBy("store_no", "alu").agg(_sum_amount("line_amount").alias("order_amount"))
     w = Window.partitionBy("store_no").orderBy(F.desc("order_amount"), F.asc("alu"))
     return (totals.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -153,9 +161,10 @@ def top_items_by_branch(spark: SparkSession, location: str, top: int = 5) -> Dat
 
 
 def stale_work_orders(spark: SparkSession, location: str,
-                      as_of: dt.date = dt.date(2025, 1, 1), days: int = 30) -> DataFrame:
+                      as_of: dt.date = dt.date(2025, 1, 1), days: int = 30,
+                      detail: DataFrame | None = None) -> DataFrame:
     """Undecided report rows open longer than ``days`` at ``as_of``, with voucher presence."""
-    rows = _detail(spark, location)
+    rows = _detail(spark, location, detail)
     days_open = F.datediff(F.lit(as_of), F.col("created_date"))
     return (rows.where((F.col("order_status") == WORK_ORDER_RAISED) & (days_open > days))
             .select("order_line_sid", "invoice_line_sid", "package_no", "created_date",
@@ -167,14 +176,15 @@ AGE_BANDS = [(0, "0-7"), (8, "8-30"), (31, "31-90"), (91, "91+")]
 
 
 def undecided_backlog_aging(spark: SparkSession, location: str,
-                            as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+                            as_of: dt.date = dt.date(2025, 1, 1),
+                            detail: DataFrame | None = None) -> DataFrame:
     """Undecided order lines per store and age band at ``as_of``, with their order value.
 
     Shows where job orders wait longest for a vendor update, by store.  Each
     undecided order line counts once (its first report row), in the band of
     ``as_of`` minus its creation day; lines created after ``as_of`` are left out.
     """
-    lines = distinct_order_lines(_detail(spark, location)).where(
+    lines = distinct_order_lines(_detail(spark, location, detail)).where(
         F.col("order_status") == WORK_ORDER_RAISED)
     age = F.datediff(F.lit(as_of), F.col("created_date"))
     band = F.lit(None).cast("string")
@@ -187,16 +197,18 @@ def undecided_backlog_aging(spark: SparkSession, location: str,
                  F.max(age).cast("int").alias("oldest_days")))
 
 
-def negative_balance_lines(spark: SparkSession, location: str) -> DataFrame:
+def negative_balance_lines(spark: SparkSession, location: str,
+                           detail: DataFrame | None = None) -> DataFrame:
     """Report rows whose balance due is negative (deposit above the line value)."""
-    return (_detail(spark, location).where(F.col("due") < 0)
+    return (_detail(spark, location, detail).where(F.col("due") < 0)
             .select("order_line_sid", "invoice_line_sid", "package_no", "order_amount",
                     "deposit_paid", "due"))
 
 
-def cancelled_delivered_orders(spark: SparkSession, location: str) -> DataFrame:
+def cancelled_delivered_orders(spark: SparkSession, location: str,
+                               detail: DataFrame | None = None) -> DataFrame:
     """Orders delivered and then cancelled, with the invoiced value at stake."""
-    rows = _detail(spark, location).where(F.col("order_status") == DELIVERED_CANCELLED)
+    rows = _detail(spark, location, detail).where(F.col("order_status") == DELIVERED_CANCELLED)
     return (rows.groupBy("header_sid")
             .agg(F.first("order_doc_no").alias("order_doc_no"),
                  F.count(F.lit(1)).alias("lines"),
@@ -208,9 +220,10 @@ def cancelled_delivered_orders(spark: SparkSession, location: str) -> DataFrame:
 
 
 def due_quantiles_by_store(spark: SparkSession, location: str,
-                           accuracy: int = 10_000) -> DataFrame:
+                           accuracy: int = 10_000,
+                           detail: DataFrame | None = None) -> DataFrame:
     """Approximate p50, p90 and p99 of balance due per store (rank error 1/accuracy)."""
-    rows = _detail(spark, location)
+    rows = _detail(spark, location, detail)
     q = F.percentile_approx(F.col("due").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (rows.groupBy("store_no")
             .agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))

@@ -106,6 +106,19 @@ def project_report(rows: DataFrame) -> DataFrame:
     return rows.select(REPORT_COLUMNS)
 
 
+def materialize_detail(spark: SparkSession, location: str, path: str,
+                       filters: ReportFilters | None = None) -> DataFrame:
+    """Write the detailed report rows once (partitioned by creation day) and read them back.
+
+    Summaries accept the result as ``detail=...``, so a pipeline runs the
+    report's joins once instead of once per summary; the written table also
+    cuts lineage, so a lost executor never recomputes the joins.
+    """
+    detail = report_detail(scan_tables(spark, location), filters)
+    detail.write.mode("overwrite").partitionBy("created_date").parquet(path)
+    return spark.read.schema(detail.schema).parquet(path).select(detail.columns)
+
+
 def report_rows(tables: Tables, filters: ReportFilters | None = None) -> DataFrame:
     """The canonical report rows (20 columns) from already scanned tables."""
     return project_report(report_detail(tables, filters))
