@@ -135,6 +135,18 @@ def report_with_stored_status(spark: SparkSession, location: str,
         .alias("source"))
 
 
+def refetch_reason(as_of: dt.datetime, max_age_days: int) -> F.Column:
+    """Why a looked-up package needs a new fetch: never fetched, failed, stale, else NULL.
+
+    Applies to lookup outcomes (``fetch_id``, ``fetched_at``, ``error``).
+    """
+    cutoff = (F.lit((as_of - dt.timedelta(days=max_age_days)).strftime("%Y-%m-%d %H:%M:%S"))
+              .cast("timestamp_ntz"))
+    return (F.when(F.col("fetch_id").isNull(), "never fetched")
+            .when(F.col("error").isNotNull(), "failed")
+            .when(F.col("fetched_at") < cutoff, "stale"))
+
+
 def status_refetch_needed(spark: SparkSession, location: str,
                           as_of: dt.datetime = dt.datetime(2025, 1, 1),
                           max_age_days: int = 30) -> DataFrame:
@@ -142,13 +154,8 @@ def status_refetch_needed(spark: SparkSession, location: str,
     keys = (undecided_keys(report_detail(scan_tables(spark, location)))
             .where(F.col("package_no").isNotNull()).select("package_no"))
     answers = answer_keys(spark, location, keys)
-    cutoff = (F.lit((as_of - dt.timedelta(days=max_age_days)).strftime("%Y-%m-%d %H:%M:%S"))
-              .cast("timestamp_ntz"))
-    reason = (F.when(F.col("fetch_id").isNull(), "never fetched")
-              .when(F.col("error").isNotNull(), "failed")
-              .when(F.col("fetched_at") < cutoff, "stale"))
     return (answers.select("package_no", F.col("fetched_at").alias("last_fetched_at"),
-                           reason.alias("reason"))
+                           refetch_reason(as_of, max_age_days).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -166,12 +173,7 @@ def stale_status_by_store(spark: SparkSession, location: str,
             .select("store_no", "order_line_sid", "package_no"))
     keys = rows.select("package_no")
     answers = answer_keys(spark, location, keys)
-    cutoff = (F.lit((as_of - dt.timedelta(days=max_age_days)).strftime("%Y-%m-%d %H:%M:%S"))
-              .cast("timestamp_ntz"))
-    reason = (F.when(F.col("fetch_id").isNull(), "never fetched")
-              .when(F.col("error").isNotNull(), "failed")
-              .when(F.col("fetched_at") < cutoff, "stale"))
-    flagged = (answers.select("package_no", reason.alias("reason"))
+    flagged = (answers.select("package_no", refetch_reason(as_of, max_age_days).alias("reason"))
                .where(F.col("reason").isNotNull()))
     lines = rows.join(flagged, "package_no", "inner")
     return (lines.groupBy("store_no")
