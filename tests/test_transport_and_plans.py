@@ -96,10 +96,12 @@ def test_filters_never_add_rows(spark, sf0001, given_filters):
 
 def test_partitioning_changes_nothing(spark, sf0001):
     from orderlens.plans import analytics as A
+    from orderlens.plans import documents as D
     from orderlens.plans import remote as RM
+    from orderlens.plans import requests as RQ
     from tests.compare import assert_same_rows, spark_rows
     queries = [R.job_order_report_rows, A.order_rollup, RM.package_status_changes,
-               RM.repeated_package_requests]
+               RM.repeated_package_requests, RQ.order_request_summary, D.follow_up_chain_root]
     conf = spark.conf
     saved = (conf.get("spark.sql.shuffle.partitions"), conf.get("spark.sql.adaptive.enabled"))
     results = []
