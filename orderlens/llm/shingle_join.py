@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +31,10 @@ WIDTH = 5
 PERCENT = 80
 
 # Counters that tell common from rare n-grams; they order n-grams and never decide a link.
-COUNTERS = 22
+COUNTERS = 24
 COUNTER_PARTS = 64
 # N-gram hashes of one part of a family (8 bytes each).
-PART_HASHES = 4 << 20
+PART_HASHES = 8 << 20
 # Sets that every part of a large family has in common, so that its bulk connects.
 LEADERS = 64
 
@@ -65,26 +66,24 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [*ADDRESS, "doc_id", "n_shingles", "digest", "part", "counts"]
-        counts = np.zeros(1 << COUNTERS, np.uint8)
+        counts = np.zeros(1 << COUNTERS, np.uint32)
         types = None
         for rows, sets in _sets(batches, width):
             types = types or [rows.column(name).type for name in names[:3]]
-            if sum(map(len, sets)):
-                seen = np.bincount(np.concatenate(sets) >> np.uint64(64 - COUNTERS),
-                                   minlength=1 << COUNTERS)
-                counts = np.minimum(counts + seen, 255).astype(np.uint8)
+            np.add.at(counts, np.concatenate(sets) >> np.uint64(64 - COUNTERS), np.uint32(1))
             yield pa.RecordBatch.from_arrays(
                 [*(rows.column(name) for name in names[:3]),
                  pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_digest(s) for s in sets], pa.int64()),
                  pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names)
         if types:
-            parts = counts.reshape(COUNTER_PARTS, -1)
+            parts = np.minimum(counts, 255).astype(np.uint8).reshape(COUNTER_PARTS, -1)
+            pack = zstandard.ZstdCompressor(level=1)
             yield pa.RecordBatch.from_arrays(
                 [*(pa.nulls(COUNTER_PARTS, t) for t in types),
                  *(pa.nulls(COUNTER_PARTS, pa.int64()) for _ in range(2)),
                  pa.array(range(COUNTER_PARTS), pa.int32()),
-                 pa.array([part.tobytes() for part in parts], pa.binary())], names)
+                 pa.array([pack.compress(part) for part in parts], pa.binary())], names)
 
     return saved(arrow_stage(docs.select(*ADDRESS, "doc_id", "text"), step,
                              f"{ADDRESS[0]} long, {ADDRESS[1]} long, doc_id {id_type}, "
@@ -93,12 +92,12 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _commonness(described: DataFrame):
-    """Broadcast, per counter, the logarithm of how many n-grams fell on it (4 MB in all)."""
+    """Broadcast, per counter, the logarithm of how many n-grams fell on it (16 MB in all)."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = np.frombuffer(counts.as_buffer(), np.uint8)
+                counts = np.frombuffer(zstandard.decompress(counts.as_buffer()), np.uint8)
                 totals[part] = totals.get(part, 0) + counts.astype(np.int64)
         levels = [np.round(4 * np.log2(1 + total)).astype(np.uint8).tobytes()
                   for total in totals.values()]
@@ -127,32 +126,35 @@ def _families(docs: DataFrame, described: DataFrame, width: int, percent: int) -
                 rarest.append(members[first].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_digest(s) for s in sets], pa.int64()),
-                 pa.array(rarest, pa.list_(pa.int64()))], ["digest", "rarest"])
+                 pa.array([len(s) for s in sets], pa.int32()),
+                 pa.array(rarest, pa.list_(pa.int64()))], ["digest", "size", "rarest"])
 
-    keyed = (arrow_stage(docs.select("text"), step, "digest long, rarest array<long>")
-             .dropDuplicates(["digest"]).select("digest", F.explode("rarest").alias("gram")))
-    # A set is at most once under an n-gram, so no n-gram has more than a small share of the rows.
-    lowest = F.min("digest").over(Window.partitionBy("gram"))
-    return components(keyed.select(F.col("digest").alias("a"), lowest.alias("b"))
-                      .where("a != b").distinct())
+    keyed = (arrow_stage(docs.select("text"), step, "digest long, size int, rarest array<long>")
+             .dropDuplicates(["digest"]).select("digest", "size", F.explode("rarest").alias("gram")))
+    # Sets under one n-gram are chained by size, but not over a gap that is too wide for a link:
+    # between two sizes close enough, all steps are.  A set is at most once under an n-gram, so
+    # no n-gram has more than a small share of the rows.
+    by_size = Window.partitionBy("gram").orderBy("size", "digest")
+    return components(
+        keyed.select(F.col("digest").alias("a"), "size", F.lag("digest").over(by_size).alias("b"),
+                     F.lag("size").over(by_size).alias("smaller"))
+        .where(F.col("smaller") * 100 >= F.col("size") * percent).select("a", "b").distinct())
 
 
-def _members(docs: DataFrame, families: DataFrame, width: int) -> DataFrame:
-    """The n-gram hashes of every set in a family, once: ``root``, ``digest``, ``size``, ``members``."""
-    wanted = bit_table(families, "node")
+def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The rows of ``wanted`` with the n-gram hashes (``members``) of the set ``digest``."""
+    table = bit_table(wanted, "digest")
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, width):
             digests = np.array([_digest(s) for s in sets], np.int64)
-            kept = np.flatnonzero(may_contain(wanted.value, digests))
+            kept = np.flatnonzero(may_contain(table.value, digests))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digests[kept]), pa.array([len(sets[i]) for i in kept], pa.int64()),
-                 pa.array([sets[i].tobytes() for i in kept], pa.binary())],
-                ["digest", "size", "members"])
+                [pa.array(digests[kept]), pa.array([sets[i].tobytes() for i in kept], pa.binary())],
+                ["digest", "members"])
 
-    found = (arrow_stage(docs.select("text"), step, "digest long, size long, members binary")
-             .dropDuplicates(["digest"]))
-    return found.join(families.withColumnRenamed("node", "digest"), "digest")
+    found = arrow_stage(docs.select("text"), step, "digest long, members binary")
+    return found.dropDuplicates(["digest"]).join(wanted, "digest")
 
 
 def _search(units: DataFrame, percent: int) -> DataFrame:
@@ -186,37 +188,36 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
                                        pa.array([b for _, b in found], pa.int64())], ["a", "b"])
 
 
-def _linked_sets(members: DataFrame, percent: int, part_hashes: int) -> DataFrame:
-    """``node`` and ``root`` of every set that is similar to another one."""
-    totals = members.groupBy("root").agg(
-        F.ceil(F.sum("size") / part_hashes).cast("int").alias("parts"))
-    members = saved(members.join(totals, "root"), "family-sets")
-    own_part = F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int")
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    large = members.where("parts > 1")
+def _linked_sets(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node`` and ``root`` of every set that is similar to another one.
+
+    ``families`` has the ``root``, the number of ``parts`` of its family, and
+    its own ``part`` for every set (``digest``).
+    """
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    large = families.where("parts > 1")
     if large.isEmpty():
-        return components(_search(members.withColumn("part", F.lit(0)), percent))
-    lowest = (large.groupBy("root", own_part.alias("part"))
+        return components(_search(_members(docs, families, width), percent))
+    lowest = (large.groupBy("root", "parts", "part")
               .agg(F.min(F.struct(F.xxhash64("digest").alias("luck"), "digest")).alias("least"))
-              .select("root", "least.luck", "least.digest"))
+              .select("root", "parts", "least.luck", "least.digest"))
     leaders = (lowest.withColumn("rank", F.row_number().over(
         Window.partitionBy("root").orderBy("luck"))).where(F.col("rank") <= LEADERS)
-        .select("root", "digest"))
-    first = members.withColumn("part", own_part).unionByName(
-        large.join(leaders, ["root", "digest"]).withColumn("part", every_part))
-    links = saved(_search(first, percent), "links")
+        .select("digest", "root", every_part))
+    own = families.select("digest", "root", "part")
+    links = saved(_search(_members(docs, own.unionByName(leaders).distinct(), width), percent),
+                  "links")
     # Whoever isn't in the bulk of a large family by now meets all of its parts.
-    grouped = large.select("root", "digest").join(
-        components(links).select(F.col("node").alias("digest"), F.col("root").alias("group")),
-        "digest", "left").withColumn("group", F.coalesce("group", "digest"))
+    groups = components(links).select(F.col("node").alias("digest"), F.col("root").alias("group"))
+    grouped = (large.select("root", "parts", "digest").join(groups, "digest", "left")
+               .withColumn("group", F.coalesce("group", "digest")))
     bulk = (grouped.groupBy("root", "group").agg(F.count("*").alias("sets"))
             .groupBy("root").agg(F.max(F.struct("sets", "group")).alias("most"))
             .select("root", F.col("most.group").alias("group")))
-    apart = grouped.join(bulk, ["root", "group"], "left_anti").select("root", "digest")
-    second = (large.withColumn("part", own_part).join(
-        apart.select("root").distinct(), "root", "left_semi").unionByName(
-        large.join(apart, ["root", "digest"]).withColumn("part", every_part)))
-    return components(links.unionByName(_search(second, percent)))
+    apart = grouped.join(bulk, ["root", "group"], "left_anti")
+    again = saved(large.select("digest", "root", "part").join(apart, "root", "left_semi")
+                  .unionByName(apart.select("digest", "root", every_part)).distinct(), "apart")
+    return components(links.unionByName(_search(_members(docs, again, width), percent)))
 
 
 def find_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
@@ -232,9 +233,16 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     """
     docs = with_address(docs)
     described = _describe(docs, width)
-    families = saved(_families(docs, described, width, percent), "families")
-    groups = _linked_sets(_members(docs, families, width), percent, part_hashes)
     rows = described.where("part IS NULL").drop("part", "counts")
+    sizes = rows.groupBy("digest").agg(F.first("n_shingles").alias("size"))
+    sized = _families(docs, described, width, percent).select(
+        F.col("node").alias("digest"), "root").join(sizes, "digest")
+    parts = sized.groupBy("root").agg(
+        F.ceil(F.sum("size") / part_hashes).cast("int").alias("parts"))
+    families = saved(sized.join(parts, "root").select(
+        "digest", "root", "parts", F.pmod(F.xxhash64("digest"), "parts").cast("int").alias("part")),
+        "families")
+    groups = _linked_sets(docs, families, width, percent)
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ADDRESS)
     rows = saved(rows.join(groups.withColumnRenamed("node", "digest"), "digest", "left")
                  .withColumn("root", F.coalesce("root", "digest")), "shingle-groups")
