@@ -19,7 +19,8 @@ def per_class(rows: DataFrame, label: str, order: str, most: int) -> DataFrame:
     rows alone, not on how they are partitioned.
     """
     share = F.pmod(F.xxhash64(order), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    counts = rows.groupBy(label).agg(F.count("*").alias("_count"))
+    # One row per class.
+    counts = F.broadcast(rows.groupBy(label).agg(F.count("*").alias("_count")))
     first_cut = (rows.join(counts, label)
                  .where(share * F.col("_count") < 2 * most + 50).drop("_count"))
     rank = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(order), order))
