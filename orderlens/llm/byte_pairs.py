@@ -222,7 +222,7 @@ def _decode(merges: RankedMerges, ids: pa.Array) -> memoryview:
     """The concatenated bytes of tokens."""
     taken = merges.pieces.take(ids)
     offsets = np.frombuffer(taken.buffers()[1], np.int64)
-    return memoryview(taken.buffers()[2] or b"")[offsets[0]:offsets[len(taken)]]
+    return memoryview(taken.buffers()[2] or b"").cast("B")[offsets[0]:offsets[len(taken)]]
 
 
 def rank_file_bytes(spark: SparkSession, path: str):

@@ -118,8 +118,8 @@ def fit(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(learn(rows))], pa.binary())],
                                          ["model"])
 
-    model = arrow_stage(sample.select("lang", "text").repartition(1), step, "model binary")
-    return pickle.loads(model.first()["model"])
+    model = arrow_stage(sample.select("lang", "text").repartition(1), step, "model binary").first()
+    return pickle.loads(model["model"]) if model else learn([])
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:

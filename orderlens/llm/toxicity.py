@@ -78,6 +78,8 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
 
     model = arrow_stage(labelled.select("text", "toxic").repartition(1), step,
                         "weights binary, bias double").first()
+    if model is None:
+        return fit_weights([], np.empty(0))
     return np.frombuffer(model["weights"], np.float32), model["bias"]
 
 
