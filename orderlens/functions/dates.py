@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DAY_PATTERN = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _DAY_RE = re.compile(DAY_PATTERN)
 
 
@@ -25,7 +25,7 @@ def parse_day(text: str | None) -> dt.date | None:
     """Parse a filter bound given as a parameter; None or '' means no bound."""
     if text is None or text == "":
         return None
-    if not _DAY_RE.match(text):
+    if not _DAY_RE.fullmatch(text):
         raise InvalidDate(f"not a year-month-day date: {text!r}")
     year, month, day = (int(part) for part in text.split("-"))
     try:
@@ -37,7 +37,7 @@ def parse_day(text: str | None) -> dt.date | None:
 def day_column(col: Column | str) -> Column:
     """The same rule as :func:`parse_day` for a text column: NULL when invalid."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyy-M-d"))
+    return F.when(c.rlike(rf"^{DAY_PATTERN}\z"), F.try_to_date(c, "yyyy-M-d"))
 
 
 def day_start(day: dt.date) -> Column:

@@ -29,7 +29,8 @@ PARSED_TYPE = T.StructType([
 def extract_message(body: str | bytes | None) -> tuple[str | None, bool, bool]:
     """(message, parse_error, found) for one reply body.
 
-    The body is parsed as UTF-8 XML.  A body that is not well-formed (empty
+    Text is parsed as it is, whatever encoding it declares; bytes are decoded
+    by their declaration (UTF-8 without one).  A body that is not well-formed (empty
     or missing included) is a parse error.  Otherwise the first element named
     ``message`` in no namespace strictly below the root, in document order,
     gives the message: its text before its first child element, entities and
@@ -38,10 +39,9 @@ def extract_message(body: str | bytes | None) -> tuple[str | None, bool, bool]:
     """
     if body is None:
         return None, True, False
-    raw = body.encode("utf-8") if isinstance(body, str) else body
     try:
-        root = ET.fromstring(raw)
-    except ET.ParseError:
+        root = ET.fromstring(body)
+    except (ET.ParseError, LookupError, ValueError):
         return None, True, False
     first = next(root.iterfind(".//message"), None)
     if first is None:

@@ -19,7 +19,7 @@ from orderlens.operators.remote import (DEFAULT_TEMPLATE, EMPTY_MESSAGE_ERROR, H
                                         latest_fetches, lookup_statuses, render_request,
                                         with_outcome)
 from orderlens.operators.sequences import count_value_changes, previous_within
-from orderlens.session import new_output_dir, spread
+from orderlens.session import new_output_dir
 from orderlens.sources.tables import read_table
 
 ERROR_PREFIX = "Error fetching status: "
@@ -35,7 +35,7 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     so it also runs on streams.
     """
     ok = F.col("http_status") == 200
-    parsed = spread(replies).withColumn("_p", parse_reply(F.when(ok, F.col("body"))))
+    parsed = replies.withColumn("_p", parse_reply(F.when(ok, F.col("body"))))
     outcome = (F.when(F.col("http_status").isNull(), "transport")
                .when(~ok, "http")
                .when(F.col("_p.parse_error"), "parse")
@@ -80,8 +80,11 @@ def status_message_extract(spark: SparkSession, location: str) -> DataFrame:
 
 
 def answer_keys(spark: SparkSession, location: str, keys: DataFrame | None = None,
-                replies_path: str | None = None) -> DataFrame:
-    """Lookup outcome per distinct key, replayed from the latest archived fetch."""
+                replies_path: str | None = None, transport=None) -> DataFrame:
+    """Lookup outcome per distinct key: asked through ``transport``, or else replayed
+    from the latest archived fetch."""
+    if transport is not None and keys is not None:
+        return lookup_statuses(keys, transport, replies_path)
     responses = read_table(spark, location, "status_response")
     if keys is None:
         replies = latest_fetches(responses)
@@ -149,7 +152,8 @@ def answer_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def batch_status_lookup(spark: SparkSession, location: str,
-                        replies_path: str | None = None) -> DataFrame:
+                        replies_path: str | None = None,
+                        transport=None) -> DataFrame:
     """Answer every batch status request: joined messages in list order, or the first failure.
 
     Each distinct package is looked up once per run; replies (every HTTP 200
@@ -159,7 +163,7 @@ def batch_status_lookup(spark: SparkSession, location: str,
     requests = read_table(spark, location, "package_request")
     keys = requested_packages(requests).select("package_no")
     replies_path = replies_path or new_output_dir(spark, "batch_status_replies")
-    answers = answer_keys(spark, location, keys, replies_path)
+    answers = answer_keys(spark, location, keys, replies_path, transport)
     return answer_requests(requests, answers)
 
 

@@ -28,6 +28,7 @@ from orderlens.operators.joins import (attach_latest_voucher, attach_order_facts
                                        invoice_candidates, invoice_match_condition,
                                        latest_voucher_lines, match_invoice_lines)
 from orderlens.operators.status import WORK_ORDER_RAISED, with_status
+from orderlens.sinks.files import write_partitioned
 from orderlens.sources.tables import Tables, read_table, scan_tables
 
 HEADER_COLUMNS = ["sid", "created_datetime", "store_no", "store_name", "so_cancel_flag",
@@ -115,7 +116,7 @@ def materialize_detail(spark: SparkSession, location: str, path: str,
     cuts lineage, so a lost executor never recomputes the joins.
     """
     detail = report_detail(scan_tables(spark, location), filters)
-    detail.write.mode("overwrite").partitionBy("created_date").parquet(path)
+    write_partitioned(detail, path, "created_date")
     return spark.read.schema(detail.schema).parquet(path).select(detail.columns)
 
 

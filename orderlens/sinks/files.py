@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that keep text unchanged: no trimming, quotes escaped by doubling.
@@ -21,9 +23,40 @@ CSV_OPTIONS = {
 }
 
 
+def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder beside ``path``, then put it in the place of ``path``.
+
+    Earlier output stays until the new one is complete, so a write that fails
+    leaves it as it was.  Replaced output is kept beside the new one as
+    ``<path>.previous-<id>``; removing it is left to its owner.
+    """
+    jvm = spark.sparkContext._jvm
+    path, run = path.rstrip("/"), uuid.uuid4().hex
+    staged = f"{path}.new-{run}"
+    write(staged)
+    target, new, previous = (jvm.org.apache.hadoop.fs.Path(p)
+                             for p in (path, staged, f"{path}.previous-{run}"))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    replaced = fs.exists(target)
+    if replaced and not fs.rename(target, previous):
+        raise OSError(f"can't set earlier output aside: {path}")
+    if not fs.rename(new, target):
+        if replaced:
+            fs.rename(previous, target)
+        raise OSError(f"can't put new output in place: {path}")
+
+
+def csv_text(df: DataFrame) -> DataFrame:
+    """``df`` with decimals as plain text: CSV would write a zero in exponent form."""
+    return df.select([F.col(f"`{f.name}`").cast("string").alias(f.name)
+                      if isinstance(f.dataType, T.DecimalType) else F.col(f"`{f.name}`")
+                      for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header row, replacing earlier output of ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    replace_output(df.sparkSession, path,
+                   lambda to: csv_text(df).write.options(**CSV_OPTIONS).csv(to))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -39,22 +72,18 @@ def write_report(df: DataFrame, path: str, format: str = "csv",
     Optional ``partition_by`` columns become folders.  CSV keeps text unchanged
     (no trimming; quotes doubled); JSON writes one object per row.
     """
-    writer = df.write.mode("overwrite")
+    options = {"csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}, "parquet": {}}
+    if format not in options:
+        raise ValueError(f"unsupported report format {format!r}")
+    writer = (csv_text(df) if format == "csv" else df).write.format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if format == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
-    elif format == "json":
-        writer.option("ignoreNullFields", "false").json(path)
-    elif format == "parquet":
-        writer.parquet(path)
-    else:
-        raise ValueError(f"unsupported report format {format!r}")
+    replace_output(df.sparkSession, path, writer.options(**options[format]).save)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
     """Write Parquet partitioned by one column, replacing all earlier content of ``path``."""
-    df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    replace_output(df.sparkSession, path, df.write.partitionBy(partition_by).parquet)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -72,12 +101,8 @@ def replace_day(df: DataFrame, path: str, day_column: str, day: dt.date) -> None
     """
     spark = df.sparkSession
     if df.limit(1).count() > 0:
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy(day_column).parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(day_column).parquet(path))
         return
     name = f"day_table_{uuid.uuid4().hex}"
     source = f"day_rows_{uuid.uuid4().hex}"

@@ -34,7 +34,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 # Replies may arrive this late and still be counted; hourly windows are final after it.
-LATENESS = "14 days"
+LATENESS = "14 days 1 millisecond"
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("hour", T.TimestampNTZType()),
