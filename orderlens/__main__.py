@@ -4,7 +4,7 @@
         [--package P] [--branch B] [--customer C] [--employee E] [--item I]
         [--from-date YYYY-M-D] [--to-date YYYY-M-D]
 
-The filters apply to the report jobs (``report``, ``report-rows``, ``export``).
+The filters apply to the report jobs (``report``, ``report-rows``, ``export``, ``workbooks``).
 Under ``spark-submit`` the cluster's session settings are used as given.
 """
 
@@ -39,7 +39,7 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="orderlens", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*REPORT_JOBS, *JOBS, "export"]))
+    parser.add_argument("job", choices=sorted([*REPORT_JOBS, *JOBS, "export", "workbooks"]))
     parser.add_argument("location", help="folder holding <table>.parquet files")
     parser.add_argument("output", help="folder to write the result to (replaced)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
@@ -54,6 +54,11 @@ def main(argv: list[str] | None = None) -> int:
         rows = export.export_job_orders(spark, args.location, args.output, filters)
         print(f"exported {rows} rows to {args.output}")
         return 0
+    if args.job == "workbooks":
+        for file, rows in export.job_order_workbooks(spark, args.location, args.output,
+                                                     filters=filters).toLocalIterator():
+            print(f"{file}: {rows} rows")
+        return 0
     if args.job in REPORT_JOBS:
         result = REPORT_JOBS[args.job](spark, args.location, filters)
     else:

@@ -17,7 +17,9 @@ action never calls the service again, and lineage is cut.
 
 from __future__ import annotations
 
+import codecs
 import datetime as dt
+import re
 import ssl
 import uuid
 import urllib.error
@@ -60,6 +62,13 @@ def render_request(package_no: Column, template: str = DEFAULT_TEMPLATE) -> Colu
                      F.concat(F.lit(KEY_OPEN), package_no, F.lit(KEY_CLOSE)))
 
 
+def escape_markup(text: Column) -> Column:
+    """Text with ``&``, ``<`` and ``>`` written as XML entities."""
+    for char, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        text = F.replace(text, F.lit(char), F.lit(entity))
+    return text
+
+
 def latest_fetches(responses: DataFrame) -> DataFrame:
     """The latest fetch per package: greatest ``fetched_at``, ties to greatest ``fetch_id``.
 
@@ -93,6 +102,24 @@ class ReplayTransport:
                 .select(REPLY_COLUMNS))
 
 
+_DECLARED = re.compile(rb"""^\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._-]+)["']""")
+
+
+def decode_body(body: bytes) -> str:
+    """Reply bytes as text: by byte-order mark, else the declared encoding, else UTF-8.
+
+    Bytes that the encoding can't read, and unknown encodings, fall back to
+    UTF-8 with replacement characters.
+    """
+    if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return body.decode("utf-16", errors="replace")
+    declared = _DECLARED.match(body)
+    try:
+        return body.decode(declared.group(1).decode("ascii") if declared else "utf-8-sig")
+    except (LookupError, ValueError):
+        return body.decode("utf-8", errors="replace")
+
+
 Post = Callable[[str, bytes, float], tuple[int, bytes]]
 
 
@@ -113,7 +140,8 @@ class HttpTransport:
     """Posts one request per key from executors.
 
     ``partitions`` bounds how many calls run at once across the cluster.  A
-    call that raises is a transport failure (``http_status`` NULL).  ``post``
+    call that raises is a transport failure (``http_status`` NULL).  Keys are
+    escaped, so any package number makes a well-formed request.  ``post``
     can be replaced, e.g. by an in-process fake in tests.
     """
 
@@ -136,7 +164,7 @@ class HttpTransport:
                     try:
                         status, body = post(uri, request.encode("utf-8"), timeout)
                         statuses.append(status)
-                        bodies.append(body.decode("utf-8", errors="replace"))
+                        bodies.append(decode_body(body))
                     except Exception:
                         statuses.append(None)
                         bodies.append(None)
@@ -149,7 +177,8 @@ class HttpTransport:
                 })
 
         requests = keys.select("package_no",
-                               render_request(F.col("package_no"), self.template).alias("request"))
+                               render_request(escape_markup(F.col("package_no")), self.template)
+                               .alias("request"))
         return requests.repartition(self.partitions).mapInPandas(call, REPLY_SCHEMA)
 
 

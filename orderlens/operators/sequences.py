@@ -70,20 +70,21 @@ def count_value_changes(df: DataFrame, key: str, ts: str, tiebreak: str, value:
 
 
 def previous_within(df: DataFrame, key: Column, ts: str, tiebreak: str,
-                    window_seconds: int) -> DataFrame:
+                    window_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
     """For each row, the immediately preceding row of the same key within a time window.
 
     Precedence is (ts, tiebreak).  Returns the input's ``tiebreak`` and ``ts``
     with ``prev_id`` and ``prev_ts`` for rows whose predecessor lies at most
-    ``window_seconds`` earlier; other rows are dropped.  Buckets are one window
-    wide, so a qualifying predecessor is in the same or the previous bucket.
+    ``window_seconds`` earlier; other rows are dropped.  The first row of a time
+    bucket finds its predecessor in the key's last non-empty bucket before it.
     """
     keyed = df.select(key.alias("_k"), F.col(ts).alias("_ts"), F.col(tiebreak).alias("_id"),
-                      _bucket(ts, window_seconds).alias("_b"))
+                      _bucket(ts, bucket_seconds).alias("_b"))
     w = Window.partitionBy("_k", "_b").orderBy("_ts", "_id")
     local = keyed.withColumn("_prev", F.lag(F.struct("_ts", "_id")).over(w))
-    last = (keyed.groupBy("_k", "_b").agg(F.max(F.struct("_ts", "_id")).alias("_last"))
-            .select(F.col("_k").alias("_pk"), (F.col("_b") + 1).alias("_pb"), "_last"))
+    last = (keyed.groupBy("_k", "_b").agg(F.max(F.struct("_ts", "_id")).alias("_end"))
+            .select(F.col("_k").alias("_pk"), F.col("_b").alias("_pb"),
+                    F.lag("_end").over(Window.partitionBy("_k").orderBy("_b")).alias("_last")))
     joined = local.join(last, (local["_k"] == last["_pk"]) & (local["_b"] == last["_pb"]),
                         "left")
     prev = F.coalesce(F.col("_prev"), F.col("_last"))

@@ -3,8 +3,8 @@
 Chains are resolved by pointer doubling: every document keeps a pointer to
 an ancestor and the number of moves to reach it, and each round replaces the
 pointer by the pointer's own pointer.  A chain of depth d resolves in about
-log2(d) rounds, each one self-join of the pointer table; no chain is walked
-in one task or on the driver.  Documents on or leading into a cycle never
+log2(d) rounds, each joining the documents still on their way to the pointer
+table; no chain is walked in one task or on the driver.  Documents on or leading into a cycle never
 reach a root, and the loop stops at the first round that resolves nothing
 new.  Each round's state is checkpointed to the shared checkpoint folder to
 cut lineage, so a lost executor recomputes at most one round.
@@ -37,22 +37,20 @@ def chain_roots(document: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(has_parent, 1).otherwise(0).cast("long").alias("hops"),
         (~has_parent).alias("done"))
     state = state.checkpoint(eager=True)
-    resolved = state.where("done").count()
+    resolved, walking = state.where("done"), state.where(~F.col("done"))
     for _ in range(max_rounds):
-        ahead = state.select(F.col("node").alias("a_node"), F.col("ptr").alias("a_ptr"),
-                             F.col("hops").alias("a_hops"), F.col("done").alias("a_done"))
-        stepped = state.join(ahead, state["ptr"] == ahead["a_node"], "left")
-        state = stepped.select(
-            "node",
-            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("a_ptr")).alias("ptr"),
-            F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("a_hops"))
-            .alias("hops"),
-            (F.col("done") | F.col("a_done")).alias("done")).checkpoint(eager=True)
-        now = state.where("done").count()
-        if now == resolved:
+        ahead = resolved.unionByName(walking).select(
+            F.col("node").alias("a_node"), F.col("ptr").alias("a_ptr"),
+            F.col("hops").alias("a_hops"), F.col("done").alias("a_done"))
+        stepped = (walking.join(ahead, walking["ptr"] == ahead["a_node"], "inner")
+                   .select("node", F.col("a_ptr").alias("ptr"),
+                           (F.col("hops") + F.col("a_hops")).alias("hops"),
+                           F.col("a_done").alias("done")).checkpoint(eager=True))
+        arrived, walking = stepped.where("done"), stepped.where(~F.col("done"))
+        if arrived.isEmpty():
             break
-        resolved = now
-    return state.select(F.col("node").alias("sid"),
+        resolved = resolved.unionByName(arrived)
+    return resolved.unionByName(walking).select(F.col("node").alias("sid"),
                         F.when(F.col("done"), F.col("ptr")).alias("root_sid"),
                         F.when(F.col("done"), F.col("hops")).cast("int").alias("depth"))
 
@@ -75,7 +73,9 @@ def order_returns(spark: SparkSession, location: str) -> DataFrame:
                .select(F.col("sid").alias("ret_sid"))
                .join(roots, F.col("ret_sid") == roots["sid"], "inner")
                .select("ret_sid", "root_sid"))
-    lines = (tables.document_item.groupBy("doc_sid")
+    lines = (tables.document_item
+             .join(returns, F.col("doc_sid") == returns["ret_sid"], "left_semi")
+             .groupBy("doc_sid")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("q")))
     per_return = returns.join(lines, returns["ret_sid"] == lines["doc_sid"], "left")
     orders = eligible_orders(tables.document).select(F.col("sid").alias("sid"))

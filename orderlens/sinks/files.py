@@ -1,7 +1,9 @@
 """File sinks: CSV exports, partitioned Parquet exports, day-partition refresh, run tables.
 
 Every write goes through Spark's commit protocol, so files become visible
-only when the job commits and a failed job leaves no partial output.
+only when the job commits and a failed job leaves no partial output.  Tables
+that grow by folders mark each finished folder themselves, so they do not
+depend on how the cluster sets Hadoop's own success files.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,8 +84,13 @@ def write_report(df: DataFrame, path: str, format: str = "csv",
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
-    """Write Parquet partitioned by one column, replacing all earlier content of ``path``."""
-    replace_output(df.sparkSession, path, df.write.partitionBy(partition_by).parquet)
+    """Write Parquet partitioned by one column, replacing all earlier content of ``path``.
+
+    Rows are first brought together by that column, so a folder gets few files;
+    adaptive execution splits a value that holds many rows over several tasks.
+    """
+    gathered = df.hint("rebalance", F.col(partition_by))
+    replace_output(df.sparkSession, path, gathered.write.partitionBy(partition_by).parquet)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -94,15 +101,18 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def replace_day(df: DataFrame, path: str, day_column: str, day: dt.date) -> None:
     """Replace the partition ``day_column = day`` of the table at ``path`` with ``df``'s rows.
 
-    Other partitions are left as they are.  With rows, the write uses dynamic
-    partition overwrite: new files are staged and swapped in when the job
-    commits, so a run that stops early leaves the table unchanged.  With no
-    rows the partition is emptied by a static overwrite of that one partition.
+    Other partitions are left as they are.  The write uses dynamic partition
+    overwrite: new files are staged and swapped in when the job commits, so a
+    run that stops early leaves the table unchanged.  A write that turns out to
+    have no rows changes nothing; the partition is then emptied by a static
+    overwrite of that one partition.
     """
     spark = df.sparkSession
-    if df.limit(1).count() > 0:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(day_column).parquet(path))
+    written = Observation(f"day_{uuid.uuid4().hex}")
+    (df.observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day_column).parquet(path))
+    if written.get.get("rows"):
         return
     name = f"day_table_{uuid.uuid4().hex}"
     source = f"day_rows_{uuid.uuid4().hex}"
@@ -120,32 +130,70 @@ def replace_day(df: DataFrame, path: str, day_column: str, day: dt.date) -> None
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
+def mark_committed(spark: SparkSession, folder: str, replaces: list[str] | None = None) -> None:
+    """Declare a folder complete; ``replaces`` names the sibling folders whose rows it took over."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMMIT_MARKER}")
+    out = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker)
+    try:
+        out.write(bytearray("\n".join(replaces or []).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Name to full path of the complete folders that match a glob, replaced ones left out."""
+    jvm = spark.sparkContext._jvm
+    markers = jvm.org.apache.hadoop.fs.Path(f"{pattern}/{COMMIT_MARKER}")
+    fs = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders, replaced = {}, set()
+    for status in fs.globStatus(markers) or []:
+        folder = status.getPath().getParent()
+        folders[folder.getName()] = folder.toString()
+        if status.getLen():
+            stream = fs.open(status.getPath())
+            try:
+                replaced.update(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                                .split("\n"))
+            finally:
+                stream.close()
+    return {name: path for name, path in sorted(folders.items()) if name not in replaced}
+
+
 class RunTable:
     """An append-only table where each run writes its own folder.
 
-    A run's rows land in ``<path>/run=<id>/`` and count only once Spark's
-    job commit has written the folder's ``_SUCCESS`` marker, so a run that
-    stops part-way contributes nothing and can simply be repeated.
+    A run's rows land in ``<path>/run=<id>/`` and count only once the folder
+    is marked complete after Spark's job commit, so a run that stops part-way
+    contributes nothing and can simply be repeated.  :meth:`compact` rewrites
+    all complete runs as one, which readers then take in their place.
     """
 
     def __init__(self, path: str, schema: T.StructType):
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _committed(self, spark: SparkSession) -> list[str]:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path + "/run=*/_SUCCESS")
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        statuses = fs.globStatus(hpath) or []
-        return sorted(str(s.getPath().getParent().toString()) for s in statuses)
+    def _committed(self, spark: SparkSession) -> dict[str, str]:
+        return committed_folders(spark, f"{self.path}/run=*")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        paths = self._committed(spark)
-        if not paths:
+    def _read(self, spark: SparkSession, runs: dict[str, str]) -> DataFrame:
+        if not runs:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+        return spark.read.schema(self.schema).parquet(*runs.values())
 
-    def append(self, df: DataFrame) -> str:
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, self._committed(spark))
+
+    def append(self, df: DataFrame, replaces: list[str] | None = None) -> str:
         target = f"{self.path}/run={uuid.uuid4().hex}"
         df.select(self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
+        mark_committed(df.sparkSession, target, replaces)
         return target
+
+    def compact(self, spark: SparkSession) -> None:
+        """Rewrite all complete runs as one; runs added meanwhile stay beside it."""
+        runs = self._committed(spark)
+        if len(runs) > 1:
+            self.append(self._read(spark, runs), replaces=list(runs))

@@ -3,8 +3,8 @@
 Every table is read under its declared schema (no inference of types), so a
 file whose column cannot be read as the declared type fails the job at read
 time.  A declared column that is missing from the files would silently read
-as NULL under a user schema; :func:`read_table` checks the file footers first
-and fails instead.  Extra columns in the files are ignored.
+as NULL under a user schema; :func:`read_table` checks the footer of every
+part file first and fails instead.  Extra columns in the files are ignored.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.session import ship_package
 from orderlens.sources import schemas
 
 
@@ -52,18 +54,51 @@ def readable_as(have: T.DataType, want: T.DataType) -> bool:
 _CHECKED: dict[tuple, bool] = {}
 
 
-def _path_version(spark: SparkSession, path: str) -> tuple:
-    """(path, modification time, length) of a table path, to recognise an unchanged table."""
+def _file_version(spark: SparkSession, path: str) -> tuple | None:
+    """(path, modification time, length) of a table that is one file; None for a folder."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     status = fs.getFileStatus(hpath)
+    if status.isDirectory():
+        return None
     return (status.getPath().toString(), status.getModificationTime(), status.getLen())
 
 
+def incomplete_files(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Part files of a Parquet folder that lack some of ``columns``: ``path, missing``.
+
+    Tasks read only the footers.  Partition columns live in folder names, so
+    files need not hold them.
+    """
+    ship_package(spark)
+    files = spark.read.format("binaryFile").load(path)
+    in_folders = {c.lower() for c in files.columns[4:]}
+    wanted = [c for c in columns if c.lower() not in in_folders]
+
+    def lacking(batches):
+        from pyarrow import fs as pafs
+        from pyarrow import parquet
+        for batch in batches:
+            found = []
+            for file in batch["path"]:
+                if file.startswith("file:"):
+                    system, inner = pafs.LocalFileSystem(), "/" + file[5:].lstrip("/")
+                else:
+                    system, inner = pafs.FileSystem.from_uri(file)
+                stored = {c.lower() for c in parquet.read_schema(inner, filesystem=system).names}
+                missing = [c for c in wanted if c.lower() not in stored]
+                if missing:
+                    found.append((file, missing))
+            yield pd.DataFrame(found, columns=["path", "missing"])
+
+    return files.select("path").mapInPandas(lacking, "path string, missing array<string>")
+
+
 def _check_columns(spark: SparkSession, path: str, name: str, schema: T.StructType) -> None:
-    key = (_path_version(spark, path), schema.json())
-    if key in _CHECKED:
+    version = _file_version(spark, path)
+    key = (version, schema.json())
+    if version is not None and key in _CHECKED:
         return
     found = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
     missing = [f.name for f in schema.fields if f.name.lower() not in found]
@@ -75,7 +110,13 @@ def _check_columns(spark: SparkSession, path: str, name: str, schema: T.StructTy
             raise SchemaMismatch(
                 f"table {name!r}: column {field.name} is stored as {have.simpleString()}, "
                 f"declared {field.dataType.simpleString()}")
-    _CHECKED[key] = True
+    if version is not None:
+        _CHECKED[key] = True
+        return
+    incomplete = incomplete_files(spark, path, schema.fieldNames()).first()
+    if incomplete is not None:
+        raise SchemaMismatch(f"table {name!r}: {incomplete['path']} lacks declared columns "
+                             f"{incomplete['missing']}")
 
 
 def read_table(spark: SparkSession, location: str, name: str,

@@ -184,21 +184,22 @@ def fetch_outcomes_hourly_stream(spark: SparkSession, location: str) -> DataFram
 
 def batch_answer_stream(spark: SparkSession, location: str, output: str | None = None,
                         checkpoint: str | None = None, max_files: int | None = None,
-                        available_now: bool = True) -> tuple[EpochRuns, StreamingQuery]:
+                        available_now: bool = True,
+                        transport=None) -> tuple[EpochRuns, StreamingQuery]:
     """Answer batch status requests as they arrive, one answer per request.
 
-    Each micro-batch looks up its distinct packages once against the reply
-    archive (replies written under the output folder before parsing) and
-    writes its answers exactly once.
+    Each micro-batch looks up its distinct packages once through ``transport``
+    (default: a replay of the reply archive), with replies written under the
+    output folder before parsing, and writes its answers exactly once.
     """
     output, checkpoint = _folders(spark, "batch_status_stream", output, checkpoint)
-    responses = read_table(spark, location, "status_response")
+    service = transport or ReplayTransport(read_table(spark, location, "status_response"))
     sink = EpochRuns(output, ANSWER_SCHEMA)
 
     def answer(batch: DataFrame, epoch: int) -> None:
         keys = requested_packages(batch).select("package_no")
         replies = f"{output.rstrip('/')}_replies/epoch={epoch:09d}"
-        answers = lookup_statuses(keys, ReplayTransport(responses), replies)
+        answers = lookup_statuses(keys, service, replies)
         sink.write(answer_requests(batch, answers), epoch)
 
     writer = read_stream(spark, location, "package_request", max_files).writeStream.foreachBatch(

@@ -11,6 +11,7 @@ from decimal import Decimal
 import pyspark.sql.functions as F
 import pytest
 
+from orderlens.sinks.files import write_partitioned
 from orderlens.plans import export as X
 from orderlens.plans import remote as RM
 from orderlens.plans import report as R
@@ -97,7 +98,7 @@ def test_workbooks_hold_the_export_in_sheet_sized_files(spark, sf001):
 def test_daily_refresh_replaces_one_day_only(spark, sf001):
     table = os.path.join(_scratch(), "table")
     rows = R.job_order_report_rows(spark, sf001).select(X.DAY_TABLE_COLUMNS)
-    rows.write.partitionBy("created_date").parquet(table)
+    write_partitioned(rows, table, "created_date")
     before = Counter(spark_rows(spark.read.parquet(table).select(X.DAY_TABLE_COLUMNS)))
     day = X.latest_report_day(spark, sf001)
     for _ in range(2):
