@@ -69,6 +69,26 @@ def count_value_changes(df: DataFrame, key: str, ts: str, tiebreak: str, value:
                     F.col("_l")[value].alias("last_value")))
 
 
+def value_changes(df: DataFrame, key: str, ts: str, tiebreak: str, value: str,
+                  bucket_seconds: int = 86400) -> DataFrame:
+    """Each key's first row and every row whose value differs from the row before it.
+
+    Rows are ordered by (ts, tiebreak); two NULL values are equal.
+    """
+    rows = df.select(key, ts, tiebreak, value, _bucket(ts, bucket_seconds).alias("_b"))
+    entry = F.struct(ts, tiebreak, value)
+    ends = (rows.groupBy(F.col(key).alias("_k"), F.col("_b").alias("_kb"))
+            .agg(F.max(entry).alias("_end"))
+            .select("_k", "_kb", F.lag("_end").over(Window.partitionBy("_k").orderBy("_kb"))
+                    .alias("_earlier")))
+    w = Window.partitionBy(key, "_b").orderBy(ts, tiebreak)
+    previous = F.coalesce(F.col("_before"), F.col("_earlier"))
+    return (rows.withColumn("_before", F.lag(entry).over(w))
+            .join(ends, F.col(key).eqNullSafe(F.col("_k")) & F.col("_b").eqNullSafe(F.col("_kb")))
+            .where(previous.isNull() | ~previous[value].eqNullSafe(F.col(value)))
+            .select(key, ts, tiebreak, value))
+
+
 def previous_within(df: DataFrame, key: Column, ts: str, tiebreak: str,
                     window_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
     """For each row, the immediately preceding row of the same key within a time window.

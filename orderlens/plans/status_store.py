@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.operators.remote import latest_fetches, with_outcome
+from orderlens.operators.remote import (ReplayTransport, latest_fetches, lookup_statuses,
+                                        with_outcome)
 from orderlens.operators.status import WORK_ORDER_RAISED
 from orderlens.plans.remote import answer_keys
 from orderlens.plans.report import report_detail, undecided_keys
-from orderlens.session import new_output_dir
+from orderlens.session import ensure_checkpoint_dir, new_output_dir
 from orderlens.sinks.files import RunTable
 from orderlens.streaming.sinks import KeyedUpdates
 from orderlens.sources.tables import read_table, scan_tables
@@ -88,6 +89,11 @@ class LatestStatusTable:
     def compact(self, spark: SparkSession) -> None:
         self.table.compact(spark)
 
+    def put(self, answers: DataFrame) -> None:
+        """Store answers (one per package) in place of what is stored for their packages."""
+        self.table.write(answers.select(LATEST_COLUMNS),
+                         self.table.next_epoch(answers.sparkSession))
+
     def merge(self, responses: DataFrame) -> None:
         """Merge an increment of fetches: a stored row changes only for a later fetch."""
         spark = responses.sparkSession
@@ -110,6 +116,31 @@ def package_latest_status(spark: SparkSession, location: str,
     return table.read(spark)
 
 
+def live_status_refresh(spark: SparkSession, location: str, table_path: str | None = None,
+                        transport=None, replies_path: str | None = None,
+                        as_of: dt.datetime = dt.datetime(2025, 1, 1),
+                        max_age_days: int = 30) -> DataFrame:
+    """Ask the status service about every package that needs it and store the answers.
+
+    Each package of :func:`status_refetch_needed` is asked for once through
+    ``transport`` (default: a replay of the reply log), replies are archived
+    under ``replies_path`` before they are read, and the answers take the place
+    of the stored ones.  Without ``table_path`` a new latest-status table is
+    first filled from the reply log.  A failed call is an answer with an error.
+    """
+    responses = read_table(spark, location, "status_response")
+    table = LatestStatusTable(table_path or new_output_dir(spark, "package_latest_status"))
+    if table_path is None:
+        table.merge(responses)
+    keys = status_refetch_needed(spark, location, as_of, max_age_days).select("package_no")
+    ensure_checkpoint_dir(spark)
+    answers = lookup_statuses(keys, transport or ReplayTransport(responses),
+                              replies_path or new_output_dir(spark, "status_replies"))
+    answers = answers.checkpoint(eager=True)
+    table.put(answers)
+    return answers.select("package_no", "http_status", "message", "error")
+
+
 def report_with_stored_status(spark: SparkSession, location: str,
                               stored: DataFrame | None = None) -> DataFrame:
     """Report rows with undecided statuses filled from stored statuses, never failing.
