@@ -3,10 +3,12 @@
 1. Every text becomes its set of n-gram hashes.  Equal sets count once.
 2. Two similar sets share one of their rarest n-grams.  Sets that do, directly
    or through others, form a family; only members of a family are compared.
-3. Each family is searched with a signature tree (see ``signature_tree``).
-   Families too large for one task are cut into parts that are searched side by
-   side; sets that stay apart from the family's bulk then meet every part.
-4. Links join sets, and so documents, into components.
+3. Families too large for one task are formed anew, with n-grams ranked by exact
+   counts.  What is still too large is cut into parts, and each task compares
+   two of them.
+4. Families and pairs of parts are searched with a signature tree (see
+   ``signature_tree``), which counts each set's links.
+5. Links join sets, and so documents, into components.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.bit_table import bit_table, may_contain
 from orderlens.llm.components import components
 from orderlens.llm.frames import ADDRESS, arrow_stage, pieces, saved, with_address
-from orderlens.llm.signature_tree import SignatureTree, prefix_length
+from orderlens.llm.signature_tree import WORDS, SignatureTree, prefix_length
 from orderlens.llm.words import WordHasher, rolling
 
 SEPARATORS = b" \t\n\v\f\r"
@@ -33,10 +35,8 @@ PERCENT = 80
 # Counters that tell common from rare n-grams; they order n-grams and never decide a link.
 COUNTERS = 24
 COUNTER_PARTS = 64
-# N-gram hashes of one part of a family (8 bytes each).
+# N-gram hashes that one task compares at a time (8 bytes each); a set's bitmap counts as well.
 PART_HASHES = 8 << 20
-# Sets that every part of a large family has in common, so that its bulk connects.
-LEADERS = 64
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list]]:
@@ -129,8 +129,14 @@ def _families(docs: DataFrame, described: DataFrame, width: int, percent: int) -
                  pa.array([len(s) for s in sets], pa.int32()),
                  pa.array(rarest, pa.list_(pa.int64()))], ["digest", "size", "rarest"])
 
-    keyed = (arrow_stage(docs.select("text"), step, "digest long, size int, rarest array<long>")
-             .dropDuplicates(["digest"]).select("digest", "size", F.explode("rarest").alias("gram")))
+    return _chained(
+        arrow_stage(docs.select("text"), step, "digest long, size int, rarest array<long>")
+        .dropDuplicates(["digest"]).select("digest", "size", F.explode("rarest").alias("gram")),
+        percent)
+
+
+def _chained(keyed: DataFrame, percent: int) -> DataFrame:
+    """Families of the sets (``digest``, ``size``) listed under their rarest n-grams (``gram``)."""
     # Sets under one n-gram are chained by size, but not over a gap that is too wide for a link:
     # between two sizes close enough, all steps are.  A set is at most once under an n-gram, so
     # no n-gram has more than a small share of the rows.
@@ -157,67 +163,111 @@ def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return found.dropDuplicates(["digest"]).join(wanted, "digest")
 
 
+def _exact_families(docs: DataFrame, large: DataFrame, width: int, percent: int) -> DataFrame:
+    """Families among the sets of ``large``, by exact counts of the sets that have an n-gram."""
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "members"):
+                sets = [np.frombuffer(m.as_buffer(), np.int64) for m in part.column("members")]
+                sizes = [len(s) for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part.column("digest").to_numpy(), sizes)),
+                     pa.array(np.repeat(np.array(sizes, np.int32), sizes)),
+                     pa.array(np.concatenate(sets))], ["digest", "size", "gram"])
+
+    members = _members(docs, large.select("digest"), width).select("digest", "members")
+    counted = arrow_stage(members, step, "digest long, size int, gram long").withColumn(
+        "sets", F.count("*").over(Window.partitionBy("gram")))
+    rank = F.row_number().over(Window.partitionBy("digest").orderBy("sets", "gram"))
+    rarest = counted.withColumn("rank", rank).where(
+        f"rank <= size - (size * {percent}L + 99) div 100 + 1 AND sets > 1")
+    return _chained(rarest.select("digest", "size", "gram"), percent)
+
+
 def _search(units: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) within every group of rows with equal ``root`` and ``part``."""
-    def links(digests: list[int], members: list[bytes]) -> list[tuple[int, int]]:
-        distinct = dict(zip(digests, members))
-        names = list(distinct)
-        tree = SignatureTree([np.frombuffer(m, np.uint64) for m in distinct.values()], percent)
-        return [(names[i], names[j]) for i, j in tree.links()]
+    """Links within every group of rows with equal ``root``, ``low`` and ``high``.
+
+    Every linked set ``a`` has a row with the number of documents it links to
+    (``n``) and a set ``b`` that stands for all sets connected with it.
+    """
+    def links(rows: list[tuple]) -> pa.RecordBatch:
+        digests, sides, copies, members = zip(*rows) if rows else ((), (), (), ())
+        digests, found, component = np.array(digests, np.int64), np.zeros(0, int), np.zeros(0, int)
+        if rows:
+            found, component = SignatureTree([np.frombuffer(m, np.uint64) for m in members], percent,
+                                             copies, sides).partners()
+        linked = np.flatnonzero(found)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(digests[linked]), pa.array(digests[component[linked]]),
+             pa.array(found[linked])], ["a", "b", "n"])
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, digests, members = None, [], []
+        unit, rows = None, []
         for batch in batches:
             found = []
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if row[:2] != unit:
-                    found += links(digests, members)
-                    unit, digests, members = row[:2], [], []
-                digests.append(row[2])
-                members.append(row[3])
-            yield _pairs(found)
-        yield _pairs(links(digests, members))
-
-    ordered = (units.select("root", "part", "digest", "members").repartition("root", "part")
-               .sortWithinPartitions("root", "part"))
-    return arrow_stage(ordered, step, "a long, b long")
-
+                if row[:3] != unit:
+                    found.append(links(rows))
+                    unit, rows = row[:3], []
+                rows.append(row[3:])
+            yield from found
+        yield links(rows)
 
-def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int64()),
-                                       pa.array([b for _, b in found], pa.int64())], ["a", "b"])
+    ordered = (units.select("root", "low", "high", "digest", "side", "copies", "members")
+               .repartition("root", "low", "high").sortWithinPartitions("root", "low", "high"))
+    return arrow_stage(ordered, step, "a long, b long, n long")
 
 
-def _linked_sets(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
-    """``node`` and ``root`` of every set that is similar to another one.
+def _paired(large: DataFrame, percent: int, part_hashes: int) -> DataFrame:
+    """The sets of large families, once for every pair of parts that has them.
 
-    ``families`` has the ``root``, the number of ``parts`` of its family, and
-    its own ``part`` for every set (``digest``).
+    Parts hold sets of similar sizes, and only parts whose sizes are close
+    enough for a link are paired.
     """
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    large = families.where("parts > 1")
-    if large.isEmpty():
-        return components(_search(_members(docs, families, width), percent))
-    lowest = (large.groupBy("root", "parts", "part")
-              .agg(F.min(F.struct(F.xxhash64("digest").alias("luck"), "digest")).alias("least"))
-              .select("root", "parts", "least.luck", "least.digest"))
-    leaders = (lowest.withColumn("rank", F.row_number().over(
-        Window.partitionBy("root").orderBy("luck"))).where(F.col("rank") <= LEADERS)
-        .select("digest", "root", every_part))
-    own = families.select("digest", "root", "part")
-    links = saved(_search(_members(docs, own.unionByName(leaders).distinct(), width), percent),
-                  "links")
-    # Whoever isn't in the bulk of a large family by now meets all of its parts.
-    groups = components(links).select(F.col("node").alias("digest"), F.col("root").alias("group"))
-    grouped = (large.select("root", "parts", "digest").join(groups, "digest", "left")
-               .withColumn("group", F.coalesce("group", "digest")))
-    bulk = (grouped.groupBy("root", "group").agg(F.count("*").alias("sets"))
-            .groupBy("root").agg(F.max(F.struct("sets", "group")).alias("most"))
-            .select("root", F.col("most.group").alias("group")))
-    apart = grouped.join(bulk, ["root", "group"], "left_anti")
-    again = saved(large.select("digest", "root", "part").join(apart, "root", "left_semi")
-                  .unionByName(apart.select("digest", "root", every_part)).distinct(), "apart")
-    return components(links.unionByName(_search(_members(docs, again, width), percent)))
+    # A little wider than the ratio of sizes that allows a link, so links reach the next band at most.
+    band = F.floor(F.log("size") / float(np.log(101 / percent)))
+    large = large.withColumn("band", band)
+    bands = large.groupBy("root", "band").agg(
+        F.ceil(2 * F.sum(F.col("size") + WORDS) / part_hashes).alias("parts"))
+    place = (F.col("band") * (1 << 32)).cast("long")
+    own = large.join(bands, ["root", "band"]).withColumn(
+        "own", place + F.pmod(F.xxhash64("digest"), "parts"))
+    others = bands.select("root", F.col("band").alias("near"), F.explode(
+        F.sequence(place, place + F.col("parts") - 1)).alias("other"))
+    return own.join(others, "root").where("abs(band - near) <= 1").select(
+        "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+        F.expr("CASE WHEN own = other THEN 3 WHEN own < other THEN 1 ELSE 2 END").alias("side"),
+        "digest", "copies")
+
+
+def _links(docs: DataFrame, described: DataFrame, sizes: DataFrame, width: int, percent: int,
+           part_hashes: int) -> DataFrame:
+    """The links of all sets, as :func:`_search` gives them; a set may have several rows."""
+    def too_large(families: DataFrame) -> DataFrame:
+        return families.groupBy("root").agg(F.sum(F.col("size") + WORDS).alias("hashes")).where(
+            F.col("hashes") > part_hashes).select("root")
+
+    def sized(families: DataFrame) -> DataFrame:
+        return saved(families.select(F.col("node").alias("digest"), "root").join(sizes, "digest"),
+                     "families")
+
+    def whole(families: DataFrame) -> DataFrame:
+        return families.select("root", F.lit(0).cast("long").alias("low"),
+                               F.lit(0).cast("long").alias("high"), F.lit(3).alias("side"),
+                               "digest", "copies")
+
+    families = sized(_families(docs, described, width, percent))
+    roots = too_large(families)
+    if roots.isEmpty():
+        units = whole(families)
+    else:
+        again = sized(_exact_families(docs, families.join(roots, "root", "left_semi"), width,
+                                      percent))
+        still = too_large(again)
+        units = (whole(families.join(roots, "root", "left_anti"))
+                 .unionByName(whole(again.join(still, "root", "left_anti")))
+                 .unionByName(_paired(again.join(still, "root", "left_semi"), percent, part_hashes)))
+    return saved(_search(_members(docs, units, width), percent), "links")
 
 
 def find_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
@@ -234,17 +284,12 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     docs = with_address(docs)
     described = _describe(docs, width)
     rows = described.where("part IS NULL").drop("part", "counts")
-    sizes = rows.groupBy("digest").agg(F.first("n_shingles").alias("size"))
-    sized = _families(docs, described, width, percent).select(
-        F.col("node").alias("digest"), "root").join(sizes, "digest")
-    parts = sized.groupBy("root").agg(
-        F.ceil(F.sum("size") / part_hashes).cast("int").alias("parts"))
-    families = saved(sized.join(parts, "root").select(
-        "digest", "root", "parts", F.pmod(F.xxhash64("digest"), "parts").cast("int").alias("part")),
-        "families")
-    groups = _linked_sets(docs, families, width, percent)
+    sizes = rows.where("n_shingles > 0").groupBy("digest").agg(
+        F.first("n_shingles").alias("size"), F.count("*").alias("copies"))
+    links = _links(docs, described, sizes, width, percent, part_hashes)
+    groups = components(links.select("a", "b")).withColumnRenamed("node", "digest")
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ADDRESS)
-    rows = saved(rows.join(groups.withColumnRenamed("node", "digest"), "digest", "left")
+    rows = saved(rows.join(groups, "digest", "left")
                  .withColumn("root", F.coalesce("root", "digest")), "shingle-groups")
     firsts = rows.where("n_shingles > 0").groupBy("root").agg(F.min(own).alias("lowest"))
     return rows.join(firsts, "root", "left").select(

@@ -54,7 +54,25 @@ def test_components_match_all_pairs(spark, part_hashes):
     rows = made_up_rows()
     found = shingle_join.find_near_duplicates(
         spark.createDataFrame(rows, SCHEMA).repartition(3), 4, 85, part_hashes).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["first"]["doc_id"]) for r in found} == expected(rows, 4, 85)
+    assert {r["doc_id"]: (r["n_shingles"], r["first"]["doc_id"])
+            for r in found} == expected(rows, 4, 85)
+
+
+def test_no_task_gets_most_of_a_large_family(spark):
+    chance = random.Random(8)
+    sets = [(1, i, chance.randrange(50, 400), 1) for i in range(2000)]
+    units = shingle_join._paired(spark.createDataFrame(
+        sets, "root long, digest long, size long, copies long"), 85, 100_000)
+    sizes, held, met = {s[1]: s[2] for s in sets}, {}, set()
+    for row in units.collect():
+        held.setdefault((row["low"], row["high"]), []).append((row["digest"], row["side"]))
+    for unit in held.values():
+        assert sum(sizes[d] + 64 for d, _ in unit) < 150_000
+        pairs = [(a, b) for a, s in unit for b, t in unit if a < b and s | t == 3]
+        assert met.isdisjoint(pairs)
+        met.update(pairs)
+    assert all((a, b) in met for a in sizes for b in sizes
+               if a < b and 100 * min(sizes[a], sizes[b]) >= 85 * max(sizes[a], sizes[b]))
 
 
 def test_repeated_and_missing_ids_keep_one_row_per_component(spark):
@@ -69,25 +87,30 @@ def test_empty_table(spark):
     assert shingle_join.find_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_tree_connects_what_all_pairs_connect():
+@pytest.mark.parametrize("edits", [1, 8])
+def test_tree_finds_all_partners(edits):
     chance = np.random.default_rng(3)
     sets = []
-    for _ in range(40):
-        members = chance.integers(0, 1 << 63, 60, dtype=np.uint64)
-        for _ in range(5):
-            members = members.copy()
-            members[chance.integers(60)] = chance.integers(0, 1 << 63, dtype=np.uint64)
+    for _ in range(8):
+        first = chance.integers(0, 1 << 63, 60, dtype=np.uint64)
+        for _ in range(25):
+            members = first.copy()
+            members[chance.integers(60, size=edits)] = chance.integers(0, 1 << 63, edits, dtype=np.uint64)
             sets.append(np.unique(members))
-    root = list(range(len(sets)))
-    for i, j in SignatureTree(sets, 85).links():
-        common = len(np.intersect1d(sets[i], sets[j]))
-        assert 100 * common >= 85 * (len(sets[i]) + len(sets[j]) - common)
-        root = [root[i] if r == root[j] else r for r in root]
-    for i in range(len(sets)):
-        for j in range(i):
-            common = len(np.intersect1d(sets[i], sets[j]))
-            if 100 * common >= 85 * (len(sets[i]) + len(sets[j]) - common):
-                assert root[i] == root[j]
+    weights = [1 + i % 3 for i in range(len(sets))]
+    sides = [1 + i % 2 for i in range(len(sets))]
+    for sided in (None, sides):
+        found, component = SignatureTree(sets, 85, weights, sided).partners()
+        root, links = list(range(len(sets))), [0] * len(sets)
+        for i in range(len(sets)):
+            for j in range(len(sets)):
+                common = len(np.intersect1d(sets[i], sets[j]))
+                if (i != j and (not sided or sides[i] != sides[j])
+                        and 100 * common >= 85 * (len(sets[i]) + len(sets[j]) - common)):
+                    links[i] += weights[j]
+                    root = [root[i] if r == root[j] else r for r in root]
+        assert found.tolist() == links
+        assert len(set(zip(root, component.tolist()))) == len(set(root)) == len(set(component.tolist()))
 
 
 def test_words_longer_than_a_block_hash_like_short_ones():
