@@ -272,13 +272,14 @@ def _links(docs: DataFrame, described: DataFrame, sizes: DataFrame, width: int,
 
 def find_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                          part_hashes: int = PART_HASHES) -> DataFrame:
-    """Each row's address, ``doc_id``, ``n_shingles``, and the ``first`` row of its component.
+    """Each row's address, ``doc_id``, ``n_shingles``, ``n_links`` and ``first`` row of its component.
 
     Texts are cut into words at ASCII white space, with A-Z in lower case.  Two
     documents link when the Jaccard similarity of their sets of ``width``-word
     n-grams is at least ``percent`` / 100.  A text of fewer words has one
     n-gram, all of it; a null text or one without words has none and links to
-    nothing.  The first row is the one with the smallest id (null ids last,
+    nothing.  ``n_links`` counts all other rows that a row links to, those with an
+    equal set included.  The first row is the one with the smallest id (null ids last,
     repeated ids by where they are stored).
     """
     docs = with_address(docs)
@@ -288,12 +289,17 @@ def find_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
         F.first("n_shingles").alias("size"), F.count("*").alias("copies"))
     links = _links(docs, described, sizes, width, percent, part_hashes)
     groups = components(links.select("a", "b")).withColumnRenamed("node", "digest")
+    partners = links.groupBy(F.col("a").alias("digest")).agg(F.sum("n").alias("partners"))
+    linked = (sizes.join(groups, "digest", "left").join(partners, "digest", "left")
+              .where("copies > 1 OR partners > 0")
+              .select("digest", "root", F.expr("copies - 1 + coalesce(partners, 0)").alias("n_links")))
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ADDRESS)
-    rows = saved(rows.join(groups, "digest", "left")
-                 .withColumn("root", F.coalesce("root", "digest")), "shingle-groups")
+    rows = saved(rows.join(linked, "digest", "left")
+                 .withColumn("root", F.coalesce("root", "digest"))
+                 .withColumn("n_links", F.coalesce("n_links", F.lit(0))), "shingle-groups")
     firsts = rows.where("n_shingles > 0").groupBy("root").agg(F.min(own).alias("lowest"))
     return rows.join(firsts, "root", "left").select(
-        *ADDRESS, "doc_id", "n_shingles",
+        *ADDRESS, "doc_id", "n_shingles", "n_links",
         F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(own).alias("first"))
 
 
@@ -307,6 +313,7 @@ def without_near_duplicates(docs: DataFrame, width: int = WIDTH,
 
 
 def document_components(spark: SparkSession, location: str) -> DataFrame:
-    """Components of the ``documents`` table over four-word n-grams at similarity 0.85."""
+    """Components and link counts of the ``documents`` table over four-word n-grams at similarity 0.85."""
     found = find_near_duplicates(spark.read.parquet(f"{location}/documents.parquet"), 4, 85)
-    return found.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    return found.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"),
+                        "n_links")

@@ -23,14 +23,15 @@ def shingles(text: str | None, width: int) -> set:
 
 def expected(rows, width: int, percent: int) -> dict:
     sets = {row[0]: shingles(row[1], width) for row in rows}
-    root = {i: i for i in sets}
+    root, links = {i: i for i in sets}, dict.fromkeys(sets, 0)
     for i in sorted(sets):
         for j in sets:
             common = len(sets[i] & sets[j])
             if common and 100 * common >= percent * len(sets[i] | sets[j]):
+                links[i] += i != j
                 old, new = max(root[i], root[j]), min(root[i], root[j])
                 root = {k: new if r == old else r for k, r in root.items()}
-    return {i: (len(sets[i]), root[i]) for i in sets}
+    return {i: (len(sets[i]), root[i], links[i]) for i in sets}
 
 
 def made_up_rows() -> list[tuple]:
@@ -50,11 +51,11 @@ def made_up_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize("part_hashes", [shingle_join.PART_HASHES, 200])
-def test_components_match_all_pairs(spark, part_hashes):
+def test_components_and_link_counts_match_all_pairs(spark, part_hashes):
     rows = made_up_rows()
     found = shingle_join.find_near_duplicates(
         spark.createDataFrame(rows, SCHEMA).repartition(3), 4, 85, part_hashes).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["first"]["doc_id"])
+    assert {r["doc_id"]: (r["n_shingles"], r["first"]["doc_id"], r["n_links"])
             for r in found} == expected(rows, 4, 85)
 
 
