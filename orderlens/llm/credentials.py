@@ -29,9 +29,14 @@ LEAST_ASSIGNED = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# A string of this form up to NEAR characters after a sensitive word is measured.
-SENSITIVE = re.compile(r"(?ai:pass|pwd|secret|token|key|auth|bearer|credential|private|signature)"
-                       r"[^\n]{0,40}?(?<![A-Za-z0-9+/_=.-])([A-Za-z0-9+/_=.-]{16,})")
+# Long strings are measured up to NEAR characters before and after a sensitive word.
+NEAR = 100
+SENSITIVE = re.compile(r"(?ai:pass|pwd|secret|token|key|auth|bearer|credential|private|signature)")
+# Wrapped lines, such as those of a PEM block, are one string with their shorter last line.
+STRING = re.compile(r"(?<![A-Za-z0-9+/_=.-])(?:(?:[A-Za-z0-9+/_=.-]{48,}[\x20\t]*\r?\n[\x20\t]*)+"
+                    r"(?!-)[A-Za-z0-9+/_=.-]+(?=[\x20\t]*(?:[\r\n]|\Z))|[A-Za-z0-9+/_=.-]{16,})")
+# What may stand between the pieces of a string that is quoted in several.
+BETWEEN_PIECES = " \t\r\n\\\"'+,"
 SENSITIVE_WORDS = ("pass", "pwd", "secret", "token", "key", "auth", "bearer", "credential",
                    "private", "signature")
 SURROUNDING = 200
@@ -60,13 +65,19 @@ def sensitive_strings(text: str, known: list[tuple[int, int, str]]) -> list[dict
     lower = text.lower()
     if not any(word in lower for word in SENSITIVE_WORDS):
         return []
-    found = []
-    for m in SENSITIVE.finditer(text):
-        start, end = m.span(1)
-        if not any(a < end and start < b for a, b, _ in known):
-            found.append({"start": start, "end": end, "string": m[1],
-                          "around": text[max(0, start - SURROUNDING):start]
-                          + text[end:end + SURROUNDING]})
+    words = [m.span() for m in SENSITIVE.finditer(text)]
+    found, passed, last = [], 0, None
+    for m in STRING.finditer(text):
+        start, end = m.span()
+        while passed < len(words) and words[passed][1] + NEAR <= start:
+            passed += 1
+        near = passed < len(words) and words[passed][0] - NEAR < end
+        if near or (last is not None and not text[last:start].strip(BETWEEN_PIECES)):
+            last = end
+            if not any(a < end and start < b for a, b, _ in known):
+                found.append({"start": start, "end": end, "string": "".join(m[0].split()),
+                              "around": text[max(0, start - SURROUNDING):start]
+                              + text[end:end + SURROUNDING]})
     return found
 
 

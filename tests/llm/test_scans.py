@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 from orderlens.llm import credentials, licences
 
 
@@ -38,3 +41,15 @@ def test_licence_rules_need_their_sentences_in_order(spark):
 def test_every_known_sentence_has_a_telling_word():
     assert all(any(word in text.lower() for word in licences.TELLING_WORDS)
                for text in licences.SENTENCES.values())
+
+
+def test_strings_in_the_context_of_sensitive_words():
+    # The key and the token are random strings made up for the test.
+    chance = random.Random(4)
+    body = "".join(chance.choices(string.ascii_letters + string.digits + "+/", k=1590))
+    lines = "\n".join(body[i:i + 64] for i in range(0, len(body), 64))
+    token = body[:32]
+    block = f"-----BEGIN PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----\n"
+    assert [s["string"] for s in credentials.sensitive_strings(block, [])] == [body]
+    assert [s["string"] for s in credentials.sensitive_strings(
+        f"key: application/octet-stream, {token}", [])] == ["application/octet-stream", token]
