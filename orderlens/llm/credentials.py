@@ -9,8 +9,10 @@ them.  Their marginal compressed size tells them from names and paths.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -43,8 +45,10 @@ SURROUNDING = 200
 IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]{2,}"
 # Bytes of the dictionary, filled with the commonest identifiers.
 DICTIONARY_BYTES = 1 << 14
-# Compressed bytes per character from which a string counts as random.
+# Share of a random string's compressed size from which a string counts as random.
 INCOMPRESSIBLE = 0.85
+ALPHABETS = ("0123456789", "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ",
+             "+", "/", "_", "=", ".", "-")
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -81,14 +85,27 @@ def sensitive_strings(text: str, known: list[tuple[int, int, str]]) -> list[dict
     return found
 
 
+@lru_cache(1 << 12)
+def random_size(length: int, alphabet: str) -> int:
+    """Compressed bytes of a random string."""
+    pack = zstandard.ZstdCompressor(level=19, write_content_size=False)
+    data = "".join(random.Random(length).choices(alphabet, k=length)).encode()
+    return len(pack.compress(data)) - len(pack.compress(b""))
+
+
 def marginal_share(string: str, around: str, dictionary: bytes) -> float:
-    """Compressed bytes that ``string`` adds to its surroundings, per byte of it."""
+    """Compressed bytes that ``string`` adds to its surroundings, as a share of a random string's.
+
+    The random string has the same length and the same kinds of characters.
+    """
     known = zstandard.ZstdCompressionDict(dictionary + around.encode("utf-8", "replace"),
                                           dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     pack = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False,
                                     write_dict_id=False)
-    data = string.encode()
-    return (len(pack.compress(data)) - len(pack.compress(b""))) / len(data)
+    used = set(string.rstrip("="))
+    alphabet = "".join(kind for kind in ALPHABETS if used.intersection(kind)) or "="
+    return ((len(pack.compress(string.encode())) - len(pack.compress(b"")))
+            / random_size(len(string), alphabet))
 
 
 def identifier_dictionary(candidates: DataFrame) -> bytes:

@@ -53,3 +53,11 @@ def test_strings_in_the_context_of_sensitive_words():
     assert [s["string"] for s in credentials.sensitive_strings(block, [])] == [body]
     assert [s["string"] for s in credentials.sensitive_strings(
         f"key: application/octet-stream, {token}", [])] == ["application/octet-stream", token]
+
+
+def test_long_random_strings_count_as_random():
+    chance = random.Random(4)
+    for alphabet, length in ((string.ascii_letters + string.digits + "+/", 1000), ("0123456789ABCDEF", 128)):
+        made_up = "".join(chance.choices(alphabet, k=length))
+        assert credentials.marginal_share(made_up, "bearer", b"") >= credentials.INCOMPRESSIBLE
+    assert credentials.marginal_share("service_account_name" * 9, "auth", b"") < credentials.INCOMPRESSIBLE
