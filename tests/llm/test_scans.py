@@ -43,6 +43,31 @@ def test_every_known_sentence_has_a_telling_word():
                for text in licences.SENTENCES.values())
 
 
+def test_common_licences_and_notice_forms():
+    bsd = [licences.SENTENCES[name] for name in ("bsd-grant", "bsd-source", "bsd-binary")]
+    gnu = ("This library is free software; you can redistribute it and/or\n * modify it under the terms "
+           "of the GNU {} General Public\n * License as published by the Free Software Foundation; either\n"
+           " * version {} of the License, or (at your option) any later version.")
+    cases = {
+        ". ".join([*bsd, "3. Neither the name of the University nor the names of its contributors may be "
+                   "used to endorse or promote products derived from this software without specific "
+                   "prior written permission."]): ["BSD-3-Clause"],
+        gnu.format("Lesser", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format("Affero", "3").replace("Foundation;", "Foundation,"): ["AGPL-3.0-or-later"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse "
+        "Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/": ["EPL-2.0"],
+        licences.SENTENCES["unlicense-grant"] + ".": ["Unlicense"],
+        licences.SENTENCES["zlib-grant"] + ":": ["Zlib"],
+        "Distributed under the Boost Software License, Version 1.0. (See the file)": ["BSL-1.0"],
+        "This project is licensed under the MIT License - see the LICENSE.md file for details": ["MIT"],
+        "This project is not licensed under the MIT License": [],
+        "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT */":
+            ["GPL-2.0-or-later", "MIT"],
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": ["Apache-2.0"],
+    }
+    assert {text: licences.licences_of(licences.known_sentences(text)) for text in cases} == cases
+
+
 def test_strings_in_the_context_of_sensitive_words():
     # The key and the token are random strings made up for the test.
     chance = random.Random(4)
