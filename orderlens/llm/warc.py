@@ -3,6 +3,7 @@
 Archives hold one gzip member per record.  The reader checks every member and
 record; where a check fails it searches for the next member or version line
 that reads well, goes on from there, and reports the bytes in between as a gap.
+Members of other writers may hold several records; damage to one leaves the others.
 """
 
 from __future__ import annotations
@@ -55,7 +56,11 @@ class Gap:
 
 
 class Damaged(Exception):
-    pass
+    """A check failed; ``records`` were read before the damage."""
+
+    def __init__(self, reason: str, records: list[Record] | None = None):
+        super().__init__(reason)
+        self.records = records or []
 
 
 def record_name(page_id: int | None) -> str:
@@ -92,14 +97,14 @@ def _headers(head: bytes) -> dict[str, str]:
             for name, _, value in (line.partition(":") for line in lines) if name}
 
 
-def parse_record(data: bytes, start: int) -> tuple[Record, int]:
-    """The record at the beginning of ``data`` and its length; raises ``Damaged``."""
-    if not data.startswith(VERSION_LINE):
+def parse_record(data: bytes, start: int, at: int = 0) -> tuple[Record, int]:
+    """The record at the place ``at`` of ``data`` and where it ends; raises ``Damaged``."""
+    if not data.startswith(VERSION_LINE, at):
         raise Damaged("no version line")
-    cut = data.find(b"\r\n\r\n")
+    cut = data.find(b"\r\n\r\n", at)
     if cut < 0:
         raise Damaged("headers don't end")
-    headers = _headers(data[:cut])
+    headers = _headers(data[at:cut])
     length = headers.get("content-length", "")
     if not length.isascii() or not length.isdigit():
         raise Damaged("no content length")
@@ -117,6 +122,36 @@ def parse_record(data: bytes, start: int) -> tuple[Record, int]:
     return record, end + 4
 
 
+def parse_member(data: bytes, start: int, end: int) -> list[Record | Gap]:
+    """The records in a member's data; gaps have the place of the member, from start to end."""
+    items, at, gap = [], 0, None
+    while 0 <= at < len(data):
+        try:
+            record, after = parse_record(data, start, at)
+        except Damaged as error:
+            gap = gap or Gap(start, end, str(error))
+            at = data.find(VERSION_LINE, at + 1)
+            continue
+        items += [gap, record] if gap else [record]
+        at, gap = after, None
+    return items + [gap] if gap else items
+
+
+def _until_damage(unpack, data: bytes) -> bytes:
+    """What can be unpacked of ``data`` before the place that fails."""
+    parts, rest = [], memoryview(data)
+    for size in (4096, 64, 1):
+        while rest:
+            before = unpack.copy()
+            try:
+                parts.append(unpack.decompress(rest[:size]))
+            except zlib.error:
+                unpack = before
+                break
+            rest = rest[size:]
+    return b"".join(parts)
+
+
 class SalvageReader:
     """Iterates over the records and gaps of an archive, compressed or plain.
 
@@ -134,15 +169,22 @@ class SalvageReader:
 
     def _member(self, start: int) -> tuple[bytes, int]:
         """The data of the gzip member at ``start`` and where it ends."""
+        def damaged(reason: str) -> Damaged:
+            # The record that the damage is in, or right behind, isn't trusted.
+            items = parse_member(b"".join(parts)[:-1], start, start)
+            return Damaged(reason, [item for item in items if isinstance(item, Record)])
+
         unpack, parts, at = zlib.decompressobj(31), [], start
         while not unpack.eof:
             data = self._read(at, READ_BYTES)
             if not data:
-                raise Damaged("member is cut off")
+                raise damaged("member is cut off")
+            before = unpack.copy()
             try:
                 parts.append(unpack.decompress(data))
             except zlib.error as error:
-                raise Damaged("member can't be unpacked") from error
+                parts.append(_until_damage(before, data))
+                raise damaged("member can't be unpacked") from error
             if len(parts) == 1 and not parts[0].startswith(VERSION_LINE[:len(parts[0])]):
                 raise Damaged("member holds no record")
             at += len(data)
@@ -160,16 +202,14 @@ class SalvageReader:
         record, taken = parse_record(head, start)
         return record, start + taken
 
-    def _records_at(self, start: int) -> tuple[list[Record], int]:
+    def _records_at(self, start: int) -> tuple[list[Record | Gap], int]:
         first = self._read(start, len(VERSION_LINE))
         if first.startswith(MEMBER):
             data, end = self._member(start)
-            records = []
-            while data:
-                record, taken = parse_record(data, start)
-                records.append(record)
-                data = data[taken:]
-            return records, end
+            items = parse_member(data, start, end)
+            if items and all(isinstance(item, Gap) for item in items):
+                raise Damaged(items[0].reason)
+            return items, end
         if first == VERSION_LINE:
             record, end = self._plain(start)
             return [record], end
@@ -186,18 +226,31 @@ class SalvageReader:
         return self.size
 
     def __iter__(self) -> Iterator[Record | Gap]:
-        at, gap = 0, None
+        at, gap, salvaged = 0, None, []
         while at < self.size:
             try:
                 records, end = self._records_at(at)
             except Damaged as error:
+                if error.records:
+                    salvaged = [(record.headers, record.payload) for record in error.records]
+                    if gap:
+                        gap.end = at
+                        yield gap
+                        gap = None
+                    yield from error.records
                 gap = gap or Gap(at, at, str(error))
                 at = self._next_candidate(at + 1)
                 continue
+            if gap and salvaged and self._read(at, len(VERSION_LINE)) == VERSION_LINE:
+                # A member may hold data as it is, where its records are found a second time.
+                if (records[0].headers, records[0].payload) in salvaged:
+                    at = end
+                    continue
             if gap:
                 gap.end = at
                 yield gap
                 gap = None
+            salvaged = []
             yield from records
             at = end
         if gap:

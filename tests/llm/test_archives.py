@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import random
 import zlib
 
 from orderlens.llm import warc
@@ -49,6 +50,27 @@ def test_damaged_members_are_skipped_and_reported():
         ("gap", 5 + len(whole) - len(members[4]), len(whole) + 2)]
 
 
+def test_damage_to_one_record_leaves_the_others_of_its_member():
+    # The damage is made for the test.
+    records = [warc.record_bytes(i, "u", random.Random(i).randbytes(3000), "0", None) for i in range(5)]
+
+    def member(parts: list[bytes], level: int = 6) -> bytes:
+        pack = zlib.compressobj(level, wbits=31)
+        return pack.compress(b"".join(parts)) + pack.flush()
+
+    broken = records[2].replace(b"WARC-Block-Digest: sha1:", b"WARC-Block-Digest: sha1:0")
+    assert broken != records[2]
+    data = member([*records[:2], broken, *records[3:]])
+    assert read(data) == [0, 1, ("gap", 0, len(data)), 3, 4]
+    cut = member(records)[:8000]
+    assert read(cut + packed(7)) == [0, 1, ("gap", 0, len(cut)), 7]
+    spoilt = bytearray(member(records))
+    spoilt[-8:-4] = b"\0\0\0\0"
+    assert read(bytes(spoilt)) == [0, 1, 2, 3, ("gap", 0, len(spoilt))]
+    stored = member(records[:3], level=0)[:8000]
+    assert read(stored + packed(7)) == [0, 1, ("gap", 0, len(stored)), 7]
+
+
 def test_plain_archives_resume_at_a_version_line():
     records = [warc.record_bytes(i, "u", b"hello %d" % i, "0", None) for i in range(3)]
     broken = records[1].replace(b"hello", b"jello")
