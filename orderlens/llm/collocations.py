@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.bit_table import bit_table, may_contain
 from orderlens.llm.frames import arrow_stage, pieces, saved
 from orderlens.llm.phrase_counts import END, frequent_beginnings
 from orderlens.llm.word_columns import byte_map, split_words
@@ -83,20 +84,33 @@ def _joined(suffixes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.n
     return suffixes[:, starts], np.add.reduceat(weights, starts) if len(starts) else weights
 
 
-def _suffixes(language: np.ndarray, text: np.ndarray, words: np.ndarray, pause: int,
+def _suffixes(language: np.ndarray, text: np.ndarray, words: np.ndarray,
               longest: int) -> np.ndarray:
-    """One column for each word with another one behind it: its language and the words from it on."""
+    """One column for each word with another one behind it: its language and the words from it on.
+
+    ``END`` stands between the words that don't follow each other.
+    """
     suffixes = np.full((longest + 1, len(words)), END, np.int64)
     suffixes[0], suffixes[1] = language, words
-    inside = words != pause
+    inside = words != END
     for ahead in range(1, min(longest, len(words))):
         inside[-ahead:] = False
         follows = words[ahead:]
-        inside[:-ahead] &= (follows != pause) & (text[ahead:] == text[:-ahead])
+        inside[:-ahead] &= (follows != END) & (text[ahead:] == text[:-ahead])
         suffixes[ahead + 1, :-ahead] = np.where(inside[:-ahead], follows, END)
     return suffixes[:, suffixes[2] != END]
 
 
+def _packed(table: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next: small numbers compress well."""
+    return table.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: pa.Buffer, rows: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").reshape(rows, -1)
+
+
 def _blocks(suffixes: np.ndarray, weights: np.ndarray, length: int, leading: int,
             hashes: np.ndarray, routes: int, names: pa.Array) -> Iterator[pa.RecordBatch]:
     """The suffixes for each route, which follows from their language and ``leading`` words.
@@ -115,19 +129,22 @@ def _blocks(suffixes: np.ndarray, weights: np.ndarray, length: int, leading: int
         ended = int(used[0] == END)
         table = np.vstack([local.reshape(-1, len(at)) - ended, weights[at]])
         yield pa.RecordBatch.from_pylist(
-            [{"route": int(number), "length": length, "suffixes": table.astype("<i4").tobytes(),
+            [{"route": int(number), "length": length, "suffixes": _packed(table),
               "names": names.take(pa.array(used[ended:])).to_pylist()}], BLOCK)
 
 
-def count_phrases(texts: DataFrame, common: set[tuple[str, str]], routes: int, longest: int,
-                  least: int) -> DataFrame:
+def count_phrases(texts: DataFrame, counts: DataFrame, common: set[tuple[str, str]], routes: int,
+                  longest: int, least: int) -> DataFrame:
     """Phrases of 2 to ``longest`` words that occur ``least`` times: ``lang``, ``words``, ``count``.
 
-    Suffixes meet by their first two words.  Behind a ``common`` first word
-    (given with its language) that could be too many for one task, so there
-    every length of phrase is counted by itself, and phrases meet by all their
-    words.
+    ``counts`` has the numbers of single words; a rarer word ends the suffixes
+    before it.  Suffixes meet by their first two words.  Behind a ``common``
+    first word (given with its language) that could be too many for one task, so
+    there every length of phrase is counted by itself, and phrases meet by all
+    their words.
     """
+    key = F.crc32(F.col("word").cast("binary")).bitwiseXOR(F.crc32(F.col("lang").cast("binary")))
+    frequent = bit_table(counts.where(F.col("count") >= least).select(key.alias("key")), "key")
     shared = texts.sparkSession.sparkContext.broadcast(
         {(lang.encode(), word.encode()) for lang, word in common})
 
@@ -135,8 +152,10 @@ def count_phrases(texts: DataFrame, common: set[tuple[str, str]], routes: int, l
         for names, language, text, words in _streams(batches):
             listed = names.to_pylist()
             hashes = np.fromiter(map(zlib.crc32, listed), np.uint64, len(listed))
+            known = may_contain(frequent.value, hashes[words] ^ hashes[language])
+            words = np.where(known & (words != pc.index(names, PAUSE).as_py()), words, END)
             hashes = np.append(hashes, np.uint64(0))
-            suffixes = _suffixes(language, text, words, pc.index(names, PAUSE).as_py(), longest)
+            suffixes = _suffixes(language, text, words, longest)
             suffixes, weights = _joined(suffixes, np.ones(suffixes.shape[1], np.int64))
             first, of_first = np.unique(suffixes[0] * len(names) + suffixes[1], return_inverse=True)
             hot = np.fromiter(((listed[i // len(names)], listed[i % len(names)]) in shared.value
@@ -156,7 +175,7 @@ def count_phrases(texts: DataFrame, common: set[tuple[str, str]], routes: int, l
         numbers = np.append(names.indices.to_numpy(), END)
         tables, first = [], 0
         for data, count in zip(blocks.column("suffixes"), pc.list_value_length(lists).to_pylist()):
-            table = np.frombuffer(data.as_buffer(), "<i4").reshape(longest + 2, -1).copy()
+            table = _unpacked(data.as_buffer(), longest + 2)
             table[:-1] = numbers[np.where(table[:-1] == END, END, first + table[:-1])]
             tables.append(table)
             first += count
@@ -232,7 +251,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, most: int =
     routes = -(-total // ROUTE_SUFFIXES) or 1
     # At most COMMON_WORDS words can be as frequent as that.
     common = words.where(F.col("count") > max(ROUTE_SUFFIXES // 2, total // COMMON_WORDS))
-    phrases = saved(count_phrases(texts, {(r["lang"], r["word"]) for r in common.collect()},
+    phrases = saved(count_phrases(texts, words, {(r["lang"], r["word"]) for r in common.collect()},
                                   routes, longest, least)
                     .withColumn("phrase", F.array_join("words", " ")), "phrase-counts")
     counts = (words.where(F.col("count") >= least).withColumnRenamed("word", "phrase")

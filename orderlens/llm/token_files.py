@@ -34,8 +34,8 @@ MAGIC = b"S8BTOKEN"
 FILE_IDS = 1 << 26
 # Ids read in one step.
 READ_IDS = 256 * simple8b.BLOCK
-# Words remembered between batches.
-REMEMBERED = 1 << 19
+# Words that a worker remembers between batches and tasks (about 150 bytes each).
+REMEMBERED = 3 << 19
 
 BLANKS = byte_map(b"\t\n\v\f\r")
 WORD_END = "</w>"
