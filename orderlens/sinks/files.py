@@ -25,24 +25,52 @@ CSV_OPTIONS = {
 }
 
 
+def _storage(spark: SparkSession, path: str):
+    """The file system of ``path``, and a function that makes its path objects."""
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), to_path
+
+
+def _set_aside(spark: SparkSession, path: str) -> str | None:
+    """Where earlier output of ``path`` is if its replacement stopped between two steps."""
+    fs, to_path = _storage(spark, path)
+    if fs.exists(to_path(path)):
+        return None
+    for status in fs.globStatus(to_path(f"{path}.previous-*")) or []:
+        previous = status.getPath().toString()
+        # A replacement that went through has no folder of new output left.
+        if fs.exists(to_path(f"{path}.new-{previous.rpartition('-')[2]}")):
+            return previous
+    return None
+
+
+def current_output(spark: SparkSession, path: str) -> str:
+    """The folder with the complete output of ``path``, also after a replacement that stopped."""
+    path = path.rstrip("/")
+    return _set_aside(spark, path) or path
+
+
 def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a new folder beside ``path``, then put it in the place of ``path``.
 
     Earlier output stays until the new one is complete, so a write that fails
     leaves it as it was.  Replaced output is kept beside the new one as
-    ``<path>.previous-<id>``; removing it is left to its owner.
+    ``<path>.previous-<id>``; removing it is left to its owner.  If a run stops
+    between setting one aside and moving the other in, :func:`current_output`
+    finds the earlier output, and the next run first puts it back.
     """
-    jvm = spark.sparkContext._jvm
     path, run = path.rstrip("/"), uuid.uuid4().hex
-    staged = f"{path}.new-{run}"
+    fs, to_path = _storage(spark, path)
+    target = to_path(path)
+    stranded = _set_aside(spark, path)
+    if stranded and not fs.rename(to_path(stranded), target):
+        raise OSError(f"can't put earlier output back: {path}")
+    staged, previous = f"{path}.new-{run}", to_path(f"{path}.previous-{run}")
     write(staged)
-    target, new, previous = (jvm.org.apache.hadoop.fs.Path(p)
-                             for p in (path, staged, f"{path}.previous-{run}"))
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     replaced = fs.exists(target)
     if replaced and not fs.rename(target, previous):
         raise OSError(f"can't set earlier output aside: {path}")
-    if not fs.rename(new, target):
+    if not fs.rename(to_path(staged), target):
         if replaced:
             fs.rename(previous, target)
         raise OSError(f"can't put new output in place: {path}")
@@ -64,7 +92,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export back under its declared schema (values may span lines)."""
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-            .csv(path))
+            .csv(current_output(spark, path)))
 
 
 def write_report(df: DataFrame, path: str, format: str = "csv",
@@ -95,7 +123,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet export back with the original column order and types."""
-    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
+    return (spark.read.schema(schema).parquet(current_output(spark, path))
+            .select(schema.fieldNames()))
 
 
 def replace_day(df: DataFrame, path: str, day_column: str, day: dt.date) -> None:
@@ -134,13 +163,20 @@ COMMIT_MARKER = "_COMMITTED"
 
 
 def mark_committed(spark: SparkSession, folder: str, replaces: list[str] | None = None) -> None:
-    """Declare a folder complete; ``replaces`` names the sibling folders whose rows it took over."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMMIT_MARKER}")
-    out = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker)
+    """Declare a folder complete; ``replaces`` names the sibling folders whose rows it took over.
+
+    The marker is written under another name and then renamed, so it appears
+    with all that it says or not at all.
+    """
+    fs, to_path = _storage(spark, folder)
+    draft = to_path(f"{folder}/_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft)
     try:
         out.write(bytearray("\n".join(replaces or []).encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, to_path(f"{folder}/{COMMIT_MARKER}")):
+        raise OSError(f"can't mark as complete: {folder}")
 
 
 def committed_folders(spark: SparkSession, pattern: str) -> dict[str, str]:
@@ -197,3 +233,39 @@ class RunTable:
         runs = self._committed(spark)
         if len(runs) > 1:
             self.append(self._read(spark, runs), replaces=list(runs))
+
+
+class VersionedTable:
+    """A table that is replaced as a whole, by a single step.
+
+    Every version has a folder ``<path>/version=<n>-<id>``.  Readers take the
+    newest one that is marked complete, so whenever a run stops they find
+    either all of the earlier version or all of the new one.  Earlier versions
+    stay; removing them is left to their owner.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def current(self, spark: SparkSession) -> str | None:
+        """The folder of the newest complete version, None before the first."""
+        versions = committed_folders(spark, f"{self.path}/version=*")
+        return versions[max(versions)] if versions else None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        folder = self.current(spark)
+        if folder is None:
+            raise FileNotFoundError(f"no complete version of {self.path}")
+        return spark.read.parquet(folder)
+
+    def replace(self, df: DataFrame, before: Callable[[str], None] | None = None) -> str:
+        """Write ``df`` as the next version; ``before`` sees its folder before readers do."""
+        spark = df.sparkSession
+        current = self.current(spark)
+        number = int(current.rpartition("=")[2].split("-")[0]) + 1 if current else 0
+        folder = f"{self.path}/version={number:09d}-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        if before:
+            before(folder)
+        mark_committed(spark, folder)
+        return folder
