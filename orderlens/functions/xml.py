@@ -9,6 +9,8 @@ is a slice of one partition; nothing is gathered on the driver.
 
 from __future__ import annotations
 
+import codecs
+import re
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -26,12 +28,27 @@ PARSED_TYPE = T.StructType([
 ])
 
 
+_DECLARED = re.compile(rb"""^\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._-]+)["']""")
+
+
+def decode_reply(body: bytes) -> str:
+    """Reply bytes as text: by byte-order mark, else the declared encoding, else UTF-8.
+
+    Raises LookupError for an unknown encoding and ValueError for bytes that
+    the encoding doesn't have.
+    """
+    if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return body.decode("utf-16")
+    declared = None if body.startswith(codecs.BOM_UTF8) else _DECLARED.match(body)
+    return body.decode(declared.group(1).decode("ascii") if declared else "utf-8-sig")
+
+
 def extract_message(body: str | bytes | None) -> tuple[str | None, bool, bool]:
     """(message, parse_error, found) for one reply body.
 
     Text is parsed as it is, whatever encoding it declares; bytes are decoded
-    by their declaration (UTF-8 without one).  A body that is not well-formed (empty
-    or missing included) is a parse error.  Otherwise the first element named
+    first, by :func:`decode_reply`.  A body that can't be decoded or is not
+    well-formed (empty or missing included) is a parse error.  Otherwise the first element named
     ``message`` in no namespace strictly below the root, in document order,
     gives the message: its text before its first child element, entities and
     CDATA resolved, untrimmed, U+0092 read as an apostrophe, NULL when empty.
@@ -40,7 +57,7 @@ def extract_message(body: str | bytes | None) -> tuple[str | None, bool, bool]:
     if body is None:
         return None, True, False
     try:
-        root = ET.fromstring(body)
+        root = ET.fromstring(decode_reply(body) if isinstance(body, bytes) else body)
     except (ET.ParseError, LookupError, ValueError):
         return None, True, False
     first = next(root.iterfind(".//message"), None)

@@ -17,9 +17,6 @@ action never calls the service again, and lineage is cut.
 
 from __future__ import annotations
 
-import codecs
-import datetime as dt
-import re
 import ssl
 import uuid
 import urllib.error
@@ -28,13 +25,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import NOT_FOUND_MESSAGE
 from orderlens.functions.xml import parse_reply
+from orderlens.operators.call_log import CallLog, call_once
 from orderlens.operators.sequences import latest_per_key
-from orderlens.session import ship_package
+from orderlens.session import new_output_dir, ship_package
 
 # Request body template; every occurrence of the token is replaced by the key.
 DEFAULT_TEMPLATE = "<Envelope><Body>[SEARCHDATA]</Body></Envelope>"
@@ -49,8 +48,9 @@ PARSE_ERROR = "500: Error parsing SOAP response XML"
 EMPTY_MESSAGE_ERROR = "500: Empty status message"
 
 REPLY_COLUMNS = ["package_no", "fetch_id", "fetched_at", "http_status", "body"]
-REPLY_SCHEMA = ("package_no string, fetch_id bigint, fetched_at timestamp_ntz, "
-                "http_status int, body string")
+# Live replies keep their bytes; how to read them is for the parser to find out.
+LIVE_REPLY_SCHEMA = ("package_no string, fetch_id bigint, fetched_at timestamp_ntz, "
+                     "http_status int, body binary")
 
 
 def render_request(package_no: Column, template: str = DEFAULT_TEMPLATE) -> Column:
@@ -102,24 +102,6 @@ class ReplayTransport:
                 .select(REPLY_COLUMNS))
 
 
-_DECLARED = re.compile(rb"""^\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._-]+)["']""")
-
-
-def decode_body(body: bytes) -> str:
-    """Reply bytes as text: by byte-order mark, else the declared encoding, else UTF-8.
-
-    Bytes that the encoding can't read, and unknown encodings, fall back to
-    UTF-8 with replacement characters.
-    """
-    if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
-        return body.decode("utf-16", errors="replace")
-    declared = _DECLARED.match(body)
-    try:
-        return body.decode(declared.group(1).decode("ascii") if declared else "utf-8-sig")
-    except (LookupError, ValueError):
-        return body.decode("utf-8", errors="replace")
-
-
 Post = Callable[[str, bytes, float], tuple[int, bytes]]
 
 
@@ -141,8 +123,14 @@ class HttpTransport:
 
     ``partitions`` bounds how many calls run at once across the cluster.  A
     call that raises is a transport failure (``http_status`` NULL).  Keys are
-    escaped, so any package number makes a well-formed request.  ``post``
-    can be replaced, e.g. by an in-process fake in tests.
+    escaped, so any package number makes a well-formed request.  Bodies are
+    returned as the bytes that came.  ``post`` can be replaced, e.g. by an
+    in-process fake in tests.
+
+    Finished calls are logged under ``log_path`` (default: a new folder for each
+    fetch), so neither a task that runs again nor a second evaluation repeats
+    them.  Give a ``log_path`` to resume a run that failed.  A killed process
+    repeats fewer than ``log_every`` calls.
     """
 
     uri: str
@@ -150,27 +138,29 @@ class HttpTransport:
     timeout: float = 30.0
     partitions: int = 8
     post: Post = urllib_post
+    log_path: str | None = None
+    log_every: int = 20
     deterministic = False
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         ship_package(keys.sparkSession)
-        uri, timeout, post = self.uri, self.timeout, self.post
+        uri, timeout, post, every = self.uri, self.timeout, self.post, self.log_every
+        log_path = self.log_path or new_output_dir(keys.sparkSession, "service_calls")
+
+        def ask(request: str) -> tuple[int | None, bytes | None]:
+            try:
+                return post(uri, request.encode("utf-8"), timeout)
+            except Exception:
+                return None, None
 
         def call(batches):
+            log = CallLog(log_path, TaskContext.get().partitionId())
             for pdf in batches:
-                statuses, bodies, times = [], [], []
-                for request in pdf["request"]:
-                    times.append(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-                    try:
-                        status, body = post(uri, request.encode("utf-8"), timeout)
-                        statuses.append(status)
-                        bodies.append(decode_body(body))
-                    except Exception:
-                        statuses.append(None)
-                        bodies.append(None)
+                answers = list(call_once(zip(pdf["package_no"], pdf["request"]), log, every, ask))
+                packages, times, statuses, bodies = zip(*answers) if answers else ([],) * 4
                 yield pd.DataFrame({
-                    "package_no": pdf["package_no"],
-                    "fetch_id": pd.Series([None] * len(pdf), dtype="object"),
+                    "package_no": pd.Series(packages, dtype="object"),
+                    "fetch_id": pd.Series([None] * len(answers), dtype="object"),
                     "fetched_at": pd.Series(times, dtype="datetime64[us]"),
                     "http_status": pd.Series(statuses, dtype="Int32"),
                     "body": pd.Series(bodies, dtype="object"),
@@ -179,7 +169,9 @@ class HttpTransport:
         requests = keys.select("package_no",
                                render_request(escape_markup(F.col("package_no")), self.template)
                                .alias("request"))
-        return requests.repartition(self.partitions).mapInPandas(call, REPLY_SCHEMA)
+        # Dealt by key, so a task that runs again has the same keys and finds its own log.
+        return (requests.repartition(self.partitions, "package_no")
+                .mapInPandas(call, LIVE_REPLY_SCHEMA))
 
 
 def fetch_once(keys: DataFrame, transport, replies_path: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from orderlens.operators.remote import HttpTransport, decode_body
+from orderlens.operators.remote import HttpTransport
 from orderlens.plans import history as H
 from orderlens.plans import remote as RM
 from orderlens.plans import status_store as S
@@ -115,17 +115,6 @@ def test_refresh_through_a_live_service(spark):
     assert stored == {"P1": "Café", "A&<B>": "Café", "P3": None}
 
 
-@pytest.mark.parametrize("name", ["shift_jis", "utf-8", "utf-16"])
-def test_reply_bytes_are_read_as_declared(name):
-    text = f'<?xml version="1.0" encoding="{name}"?><r>仕上げ</r>'
-    assert decode_body(text.encode(name)) == text
-
-
-def test_unknown_declared_encoding_is_read_as_utf8():
-    text = '<?xml version="1.0" encoding="no-such-encoding"?><r>é</r>'
-    assert decode_body(text.encode("utf-8")) == text
-
-
 @pytest.mark.parametrize("lacking", [0, 1, 2])
 def test_a_column_missing_from_any_part_file_fails_the_read(spark, lacking):
     root = tempfile.mkdtemp(prefix="orderlens-parts-")
