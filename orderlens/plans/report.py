@@ -374,12 +374,8 @@ SELECT o.sid AS order_line_sid, i.sid AS invoice_line_sid,
        CAST(COALESCE(i.price * i.qty, 0) AS DECIMAL(38,8)) AS invoice_amount,
        CAST(COALESCE(i.disc_amt * i.qty, 0) AS DECIMAL(38,8)) AS invoice_discount,
        CASE
-         WHEN i.sid IS NOT NULL AND h.so_cancel_flag = 0 THEN 'Delivered'
-         WHEN i.sid IS NOT NULL AND h.so_cancel_flag = 1 THEN 'Delivered - SO Cancelled'
-         WHEN EXISTS (SELECT 1 FROM document f WHERE f.ref_order_sid = h.sid)
-              AND h.so_cancel_flag = 0 THEN 'Delivered'
-         WHEN EXISTS (SELECT 1 FROM document f WHERE f.ref_order_sid = h.sid)
-              AND h.so_cancel_flag = 1 THEN 'Delivered - SO Cancelled'
+         WHEN (i.sid IS NOT NULL OR f.sid IS NOT NULL) AND h.so_cancel_flag IN (0, 1)
+           THEN 'Delivered' || CASE h.so_cancel_flag WHEN 1 THEN ' - SO Cancelled' ELSE '' END
          WHEN h.so_cancel_flag = 1 THEN 'Cancelled Order'
          WHEN h.so_cancel_flag = 0 AND v.status = 3 AND v.vou_type = 0 THEN 'Pending for Receiving'
          WHEN h.so_cancel_flag = 0 AND v.status = 4 AND v.vou_type = 1 THEN 'Return to Vendor'
@@ -401,6 +397,7 @@ SELECT o.sid AS order_line_sid, i.sid AS invoice_line_sid,
 FROM document_item o
 JOIN ({ELIGIBLE_HEADERS_SQL}) h ON h.sid = o.doc_sid
 JOIN document d ON d.sid = h.sid
+LEFT JOIN (SELECT DISTINCT ref_order_sid AS sid FROM document) f ON f.sid = h.sid
 LEFT JOIN document_item i
   ON i.udf5_string = CAST(o.doc_sid AS VARCHAR)
  AND i.invn_sbs_item_sid = o.invn_sbs_item_sid
