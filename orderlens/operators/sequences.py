@@ -89,6 +89,27 @@ def value_changes(df: DataFrame, key: str, ts: str, tiebreak: str, value: str,
             .select(key, ts, tiebreak, value))
 
 
+def numbered(df: DataFrame, key: str, ts: str, tiebreak: list[str], name: str,
+             bucket_seconds: int = 30 * 86400) -> DataFrame:
+    """``df`` with each key's rows numbered from 1 by (ts, tiebreak), a NULL time last.
+
+    Rows are numbered within time buckets; a bucket goes on from the number of
+    rows in the key's buckets before it.  A window over a whole key never forms,
+    so a key may hold any share of the rows.
+    """
+    # After all buckets of real times.
+    timed = df.withColumn("_b", F.coalesce(_bucket(ts, bucket_seconds), F.lit(1 << 62)))
+    before = Window.partitionBy("_k").orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (timed.groupBy(F.col(key).alias("_k"), F.col("_b").alias("_kb"))
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .select("_k", "_kb", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy(key, "_b").orderBy(ts, *tiebreak))
+    return (timed.withColumn("_place", place)
+            .join(starts, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_b") == F.col("_kb")))
+            .withColumn(name, (F.col("_start") + F.col("_place")).cast("int"))
+            .drop("_b", "_k", "_kb", "_start", "_place"))
+
+
 def previous_within(df: DataFrame, key: Column, ts: str, tiebreak: str,
                     window_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
     """For each row, the immediately preceding row of the same key within a time window.

@@ -1,23 +1,19 @@
-"""Job orders over time: promised dates kept, a package's events, changes to a stored report."""
+"""Job orders over time: promised dates kept, and all events of a package."""
 
 from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.filters import eligible_orders
-from orderlens.operators.measures import AMOUNT
-from orderlens.operators.sequences import value_changes
+from orderlens.operators.sequences import numbered, value_changes
 from orderlens.plans.documents import RETURN_RECEIPT_TYPE
 from orderlens.plans.remote import classified_fetches
-from orderlens.plans.report import (ELIGIBLE_HEADERS_SQL, INVOICE_PAIRS_SQL, REPORT_COLUMNS,
-                                    invoice_pairs, report_rows)
-from orderlens.session import new_output_dir
-from orderlens.sinks.files import replace_output
-from orderlens.sources.tables import Tables, read_table, scan_tables
+from orderlens.plans.report import ELIGIBLE_HEADERS_SQL, INVOICE_PAIRS_SQL, invoice_pairs
+from orderlens.sources.tables import read_table, scan_tables
 
 # Ways in which a promised date is written, and the format that reads each.
 PROMISE_FORMATS = [(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "yyyy-M-d"),
@@ -116,65 +112,8 @@ def package_timeline(spark: SparkSession, location: str) -> DataFrame:
         statuses.select("package_no", F.col("fetched_at").alias("event_at"),
                         F.lit("status").alias("event"), F.col("fetch_id").alias("ref"),
                         F.col("message").alias("detail"))])
-    order = Window.partitionBy("package_no").orderBy(F.col("event_at").asc_nulls_last(),
-                                                     "event", "ref")
-    return story.select("package_no", F.row_number().over(order).alias("seq"), "event_at", "event",
-                        "ref", "detail")
-
-
-def tables_as_of(tables: Tables, moment: dt.datetime) -> Tables:
-    """The order tables without what was created at or after ``moment``.
-
-    Lines and payments go with their document; voucher lines without a time stay.
-    """
-    before = F.col("created_datetime") < F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
-    document = tables.document.where(before)
-    kept = document.select(F.col("sid").alias("kept_sid"))
-    return Tables(
-        document=document,
-        document_item=tables.document_item.join(kept, F.col("doc_sid") == F.col("kept_sid"),
-                                                "left_semi"),
-        vou_item=tables.vou_item.where(before | F.col("created_datetime").isNull()),
-        voucher=tables.voucher.where(before),
-        tender=tables.tender.join(kept, F.col("doc_sid") == F.col("kept_sid"), "left_semi"))
-
-
-def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Order lines whose report rows differ between two reports, with both statuses and balances.
-
-    Rows are compared as multisets: equal rows of both reports cancel out.
-    """
-    both = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
-    changed = (both.groupBy(*REPORT_COLUMNS).agg(F.sum("side").alias("surplus"))
-               .where(F.col("surplus") != 0).select("order_line_sid").distinct())
-    was, now = F.col("side") == -1, F.col("side") == 1
-    return (both.join(changed, "order_line_sid", "left_semi").groupBy("order_line_sid")
-            .agg(F.max(F.when(now, F.col("package_no"))).alias("package_no"),
-                 F.max(F.when(was, F.col("order_status"))).alias("old_status"),
-                 F.max(F.when(now, F.col("order_status"))).alias("new_status"),
-                 F.sum(F.when(was, F.col("due"))).cast(AMOUNT).alias("old_due"),
-                 F.sum(F.when(now, F.col("due"))).cast(AMOUNT).alias("new_due")))
-
-
-def stored_report_update(spark: SparkSession, location: str, report: str | None = None,
-                         since: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
-    """Bring the stored report at ``report`` up to date; returns the order lines that changed.
-
-    Without ``report``, one is first stored as it stood at ``since``.  The earlier
-    report stays in place until the new one and the list of changes are written.
-    """
-    tables = scan_tables(spark, location)
-    if report is None:
-        report = new_output_dir(spark, "stored_report")
-        report_rows(tables_as_of(tables, since)).write.parquet(report)
-    changes = new_output_dir(spark, "stored_report_changes")
-
-    def refresh(folder: str) -> None:
-        report_rows(tables).write.parquet(folder)
-        report_changes(spark.read.parquet(report), spark.read.parquet(folder)).write.parquet(changes)
-
-    replace_output(spark, report, refresh)
-    return spark.read.parquet(changes)
+    return numbered(story, "package_no", "event_at", ["event", "ref"], "seq").select(
+        "package_no", "seq", "event_at", "event", "ref", "detail")
 
 
 # ---------------------------------------------------------------------------

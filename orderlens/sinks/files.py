@@ -258,14 +258,12 @@ class VersionedTable:
             raise FileNotFoundError(f"no complete version of {self.path}")
         return spark.read.parquet(folder)
 
-    def replace(self, df: DataFrame, before: Callable[[str], None] | None = None) -> str:
-        """Write ``df`` as the next version; ``before`` sees its folder before readers do."""
+    def replace(self, df: DataFrame) -> str:
+        """Write ``df``, which may be computed from the current version, as the next one."""
         spark = df.sparkSession
         current = self.current(spark)
         number = int(current.rpartition("=")[2].split("-")[0]) + 1 if current else 0
         folder = f"{self.path}/version={number:09d}-{uuid.uuid4().hex}"
         df.write.parquet(folder)
-        if before:
-            before(folder)
         mark_committed(spark, folder)
         return folder

@@ -15,7 +15,6 @@ from orderlens.operators.remote import HttpTransport
 from orderlens.plans import history as H
 from orderlens.plans import remote as RM
 from orderlens.plans import status_store as S
-from orderlens.plans.report import job_order_report_rows
 from orderlens.sinks.files import RunTable
 from orderlens.sources.tables import SchemaMismatch, read_table
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -61,26 +60,6 @@ def test_timeline_orders_every_kind_of_event(spark):
                    (6, "status", 6, "sewing"), (7, "returned", 3, None)]
 
 
-def test_report_update_lists_changed_lines_once(spark, sf0001):
-    path = os.path.join(tempfile.mkdtemp(prefix="orderlens-report-"), "report")
-    since = dt.datetime(2024, 7, 1)
-    old = H.report_rows(H.tables_as_of(H.scan_tables(spark, sf0001), since))
-    old.write.parquet(path)
-    before = {}
-    for r in old.collect():
-        before.setdefault(r.order_line_sid, []).append(tuple(r))
-    after = {}
-    for r in job_order_report_rows(spark, sf0001).collect():
-        after.setdefault(r.order_line_sid, []).append(tuple(r))
-    differ = {sid for sid in after if sorted(map(repr, after[sid]))
-              != sorted(map(repr, before.get(sid, [])))}
-    changed = H.stored_report_update(spark, sf0001, report=path)
-    assert differ and {r.order_line_sid for r in changed.collect()} == differ
-    assert_same_rows(spark_rows(spark.read.parquet(path)),
-                     spark_rows(job_order_report_rows(spark, sf0001)))
-    assert H.stored_report_update(spark, sf0001, report=path).count() == 0
-
-
 def test_refresh_replays_like_a_lookup_and_stores_the_answers(spark, sf0001):
     answers = S.live_status_refresh(spark, sf0001)
     keys = S.status_refetch_needed(spark, sf0001).select("package_no")

@@ -66,3 +66,17 @@ def test_latest_per_key(spark, rows):
         best, n = expected.get(k, ((-1, -1), 0))
         expected[k] = (max(best, (s, i)), n + 1)
     assert got == {k: (best[1], n) for k, (best, n) in expected.items()}
+
+
+def test_numbers_go_on_from_bucket_to_bucket(spark):
+    from orderlens.operators.sequences import numbered
+    start = dt.datetime(2024, 1, 1)
+    rows = [("hot", start + dt.timedelta(hours=7 * (i % 90)), i) for i in range(400)]
+    rows += [("hot", None, 900), ("hot", None, 800), (None, start, 1), ("cold", None, 2)]
+    df = spark.createDataFrame(rows, "k string, at timestamp_ntz, id long").repartition(5)
+    got = {(r.k, r.id): r.n for r in numbered(df, "k", "at", ["id"], "n", 86400).collect()}
+    expected = {}
+    for key in ("hot", None, "cold"):
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is None, r[1] or start, r[2]))
+        expected |= {(key, r[2]): i for i, r in enumerate(ordered, 1)}
+    assert got == expected
