@@ -23,7 +23,7 @@ from orderlens.functions.dates import as_instant, as_wall_clock
 from orderlens.operators.remote import ReplayTransport, lookup_statuses
 from orderlens.plans.remote import answer_requests, classify_replies, requested_packages
 from orderlens.plans.report import report_detail
-from orderlens.plans.requests import effective_filters, summarize_requests
+from orderlens.plans.requests import KeptTotals, effective_filters, signed, summarize_requests
 from orderlens.plans.status_store import ARCHIVE_SCHEMA, LATEST_SCHEMA
 from orderlens.session import ensure_checkpoint_dir, new_output_dir
 from orderlens.sources import schemas
@@ -218,18 +218,20 @@ def request_summary_stream(spark: SparkSession, location: str, output: str | Non
                            available_now: bool = True) -> tuple[EpochRuns, StreamingQuery]:
     """Summarise logged report requests as they arrive, one summary per request.
 
-    The report rows the summaries read are computed once per run and
-    checkpointed, so micro-batches only aggregate.
+    The report is computed once per run, and its totals per day once for each
+    combination of filters that occurs; other micro-batches only read them.
     """
     output, checkpoint = _folders(spark, "order_request_stream", output, checkpoint)
     rows = (report_detail(scan_tables(spark, location))
             .select("package_no", "store_name", "phone", "employee", "alu", "created_date",
                     "order_status", "order_amount", "due")
             .checkpoint(eager=True))
+    totals = KeptTotals(rows, new_output_dir(spark, "report_day_totals"))
     sink = EpochRuns(output, SUMMARY_SCHEMA)
 
     def summarize(batch: DataFrame, epoch: int) -> None:
-        sink.write(summarize_requests(effective_filters(batch), rows), epoch)
+        requests = signed(effective_filters(batch))
+        sink.write(summarize_requests(requests, totals.for_requests(requests)), epoch)
 
     writer = read_stream(spark, location, "order_request", max_files).writeStream.foreachBatch(
         summarize)
