@@ -21,16 +21,18 @@ class CharacterNgrams:
 
     Letters count in lower case, and a run of anything else is one blank, so
     markup and punctuation don't matter.  An n-gram may begin or end with a
-    blank (the edge of a word) but doesn't reach over one.
+    blank (the edge of a word) but doesn't reach over one.  N-grams of the
+    lengths in ``beginnings`` count only where a word begins.
     """
 
-    def __init__(self, orders: tuple[int, ...], bits: int):
-        self.orders, self.bits = tuple(orders), bits
+    def __init__(self, orders: tuple[int, ...], bits: int, beginnings: tuple[int, ...] = ()):
+        self.orders, self.bits, self.beginnings = tuple(orders), bits, tuple(beginnings)
+        self.longest = max(self.orders + self.beginnings)
 
     def slots(self, text: str) -> np.ndarray:
         """The slot of every n-gram occurrence; none for a text without letters."""
         parts = []
-        reach = max(self.orders) - 1
+        reach = self.longest - 1
         for at in range(0, max(len(text), 1), STEP):
             # Steps overlap by one n-gram's reach; occurrences start in their own step only.
             piece = text[at:at + STEP + reach].lower()
@@ -49,16 +51,18 @@ class CharacterNgrams:
         codes = np.concatenate([np.zeros(int(first), np.uint64), codes, np.zeros(1, np.uint64)])
         blanks = np.concatenate([[0], np.cumsum(codes == 0)])
         parts, rolled = [], codes * np.uint64(0x9E3779B97F4A7C15)
-        for width in range(1, max(self.orders) + 1):
+        for width in range(1, self.longest + 1):
             if width > 1:
                 rolled = (rolled[:-1] * np.uint64(0xD6E8FEB86659FD93)
                           + codes[width - 1:] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(width))
-            if width in self.orders:
+            if width in self.orders or width in self.beginnings:
                 count = len(rolled)
                 if count <= 0:
                     break
                 if width > 2:
                     inner = blanks[width - 1:width - 1 + count] == blanks[1:1 + count]
+                    if width not in self.orders:
+                        inner &= codes[:count] == 0
                     chosen = rolled[inner]
                 else:
                     chosen = rolled

@@ -2,7 +2,9 @@
 
 Every n-gram that occurs in a text counts once, scaled by its naive Bayes
 log-count ratio: how much commoner it is in toxic than in other labelled
-texts.  A logistic regression over these scaled features gives the score.
+texts.  A ratio is first brought nearer to 0 by twice its standard error, so
+n-grams that a few toxic texts share by chance carry no evidence.  A logistic
+regression over these scaled features gives the score.
 """
 
 from __future__ import annotations
@@ -19,34 +21,51 @@ from orderlens.llm.ngrams import CharacterNgrams
 from orderlens.llm.samples import id_bucket, per_class
 
 ORDERS = (3, 4, 5)
-BITS = 18
+# Longer n-grams count at the beginnings of words, where stems are.
+BEGINNINGS = (6, 7, 8, 9)
+BITS = 20
 # Labelled texts that the classifier is fitted on, of each class at most.
 TEXTS_PER_CLASS = 1500
 # Rarer n-grams (in fewer of those texts) carry no evidence.
 LEAST_TEXTS = 3
+# Standard errors by which a log-count ratio is brought nearer to 0.
+DOUBT = 2
 # Weight updates, whatever the number of texts.
 UPDATES = 9000
 RATE = 0.1
 SHRINKAGE = 1e-4
 
 
-def fit_weights(present: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weight per n-gram slot and intercept.
+def ngrams() -> CharacterNgrams:
+    return CharacterNgrams(ORDERS, BITS, BEGINNINGS)
 
-    Without texts of both classes all weights are 0 and the intercept gives
-    the class seen (no texts at all: not toxic).
-    """
-    slots = 1 << BITS
-    in_class = np.zeros((2, slots))
+
+def log_count_ratios(present: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """How much commoner each n-gram slot is in toxic texts; 0 where that isn't sure."""
+    in_class = np.zeros((2, 1 << BITS))
     for x, y in zip(present, toxic):
         in_class[int(y), x] += 1
     totals = np.bincount(toxic.astype(int), minlength=2)
-    if not totals.all():
-        return np.zeros(slots, np.float32), 10.0 if totals[1] else -10.0
     shares = (in_class + 1) / (totals[:, None] + 2)
     ratio = np.log(shares[1] / shares[0])
+    doubt = DOUBT * np.sqrt((1 / (in_class + 1)).sum(0))
+    ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - doubt, 0)
     ratio[in_class.sum(0) < LEAST_TEXTS] = 0
-    weights, squares = np.zeros(slots), np.full(slots, 1e-8)
+    return ratio
+
+
+def fit_weights(present: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weight per n-gram slot, NaN for slots without evidence, and intercept.
+
+    Without texts of both classes no slot has evidence and the intercept gives
+    the class seen (no texts at all: not toxic).
+    """
+    totals = np.bincount(toxic.astype(int), minlength=2)
+    if not totals.all():
+        return np.full(1 << BITS, np.nan, np.float32), 10.0 if totals[1] else -10.0
+    ratio = log_count_ratios(present, toxic)
+    present = [x[ratio[x] != 0] for x in present]
+    weights, squares = np.zeros(len(ratio)), np.full(len(ratio), 1e-8)
     bias, bias_squares = 0.0, 1e-8
     order = np.random.default_rng(0)
     members = [np.flatnonzero(toxic == y) for y in (0, 1)]
@@ -62,13 +81,13 @@ def fit_weights(present: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarra
         weights[x] -= RATE * step / np.sqrt(squares[x])
         bias_squares += error * error
         bias -= RATE * error / np.sqrt(bias_squares)
-    return (weights * ratio).astype(np.float32), bias
+    return np.where(ratio == 0, np.nan, weights * ratio).astype(np.float32), bias
 
 
 def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """Fit on ``labelled`` (``text``, ``toxic`` 0 or 1), a sample of bounded size, in one task."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = CharacterNgrams(ORDERS, BITS)
+        features = ngrams()
         rows = sorted((t or "", y) for batch in batches
                       for t, y in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
         weights, bias = fit_weights([features.present(t) for t, _ in rows],
@@ -98,15 +117,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = TEXTS_PER_CL
 
 
 def scorer(spark: SparkSession, model: tuple[np.ndarray, float]):
-    """A function from an Arrow text column to scores; the model (1 MB) is broadcast."""
+    """A function from an Arrow text column to scores; the model (4 MB) is broadcast."""
     shared = spark.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> np.ndarray:
         weights, bias = shared.value
-        features = CharacterNgrams(ORDERS, BITS)
+        features, evidence = ngrams(), ~np.isnan(weights)
         margins = np.empty(len(texts))
         for i, text in enumerate(texts):
-            x = features.present(text.as_py() or "")
+            slots = features.slots(text.as_py() or "")
+            x = np.unique(slots[evidence[slots]])
             margins[i] = float(weights[x].sum(dtype=np.float64)) / np.sqrt(len(x) + 1) + bias
         return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
 
