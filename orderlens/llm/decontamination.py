@@ -3,8 +3,9 @@
 Both sides are cut into words and fingerprinted: of every window of
 consecutive word groups the one with the lowest hash is kept.  Two texts that
 share a passage of :data:`WINDOW` words therefore share a fingerprint inside
-it.  Joined fingerprints are extended word by word in both directions, so
-only passages that are really equal over a whole window count.
+it.  A shared fingerprint is extended to all windows around it, and only
+windows that are really equal count.  Equal windows of the benchmark are
+matched as one; which items they come from is looked up afterwards.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.bit_table import bit_table, may_contain
 from orderlens.llm.frames import ADDRESS, arrow_stage, pieces, saved, with_address
-from orderlens.llm.words import WordHasher, rolling
+from orderlens.llm.words import WordHasher, mix, rolling
 
 # Words that must agree in a row.
 WINDOW = 13
@@ -116,23 +117,51 @@ def fingerprints(texts: DataFrame, keys: list[str], widths: list[int], known=Non
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Grow each shared fingerprint over equal words; keep runs that fill a window."""
+    """The windows around each fingerprint: a hash of their words, and where they start."""
     for batch in batches:
-        at = batch.column("at").to_numpy()
-        width = batch.column("width").to_numpy()
-        here, there = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint64)
-                       .reshape(-1, CONTEXT) for name in ("context", "item_context"))
-        equal = (here == there) & (here != 0)
-        left = np.cumprod(equal[:, :BEFORE][:, ::-1], axis=1).sum(1)
-        right = np.cumprod(equal[:, BEFORE:], axis=1).sum(1)
-        short = width < WINDOW
-        left[short] = 0
-        right[short] = np.minimum(right, width)[short]
-        kept = left + right >= width
+        keys = [name for name in batch.schema.names if name not in ("at", "width", "context")]
+        at, width = batch.column("at").to_numpy(), batch.column("width").to_numpy()
+        context = (np.frombuffer(b"".join(batch.column("context").to_pylist()), np.uint64)
+                   .reshape(-1, CONTEXT))
+        full = np.lib.stride_tricks.sliding_window_view(context, WINDOW, axis=1)
+        # A shorter item's fingerprint already is all of its window.
+        inside = (full != 0).all(axis=2) & (width == WINDOW)[:, None]
+        hashes = np.zeros(inside.shape, np.uint64)
+        for word in range(WINDOW):
+            hashes = mix(hashes + full[:, :, word])
+        hashes[width < WINDOW] = 0
+        inside[:, BEFORE] |= width < WINDOW
+        row, offset = np.nonzero(inside)
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(name).filter(pa.array(kept)) for name in (*ADDRESS, "item_id")),
-             pa.array((at - left)[kept], pa.int64()), pa.array((at + right)[kept], pa.int64())],
-            [*ADDRESS, "item_id", "start", "end"])
+            [*(batch.column(name).take(pa.array(row)) for name in keys),
+             pa.array((at[row] + offset - BEFORE).astype(np.int64)), pa.array(width[row]),
+             pa.array(hashes[row, offset].view(np.int64))], [*keys, "start", "width", "window"])
+
+
+def _windows(prints: DataFrame, keys: list[str]) -> DataFrame:
+    types = {f.name: f.dataType.simpleString() for f in prints.schema.fields}
+    return arrow_stage(prints.select(*keys, "print", "at", "width", "context"), _extend,
+                       ", ".join(f"`{key}` {types[key]}" for key in keys)
+                       + ", print long, start long, width int, window long")
+
+
+def _covered(windows: F.Column) -> F.Column:
+    """How many words an array of ``(start, width)`` covers together."""
+    def add(state, window):
+        end = window["start"] + window["width"]
+        new = F.greatest(end - F.greatest(state["end"], window["start"]), F.lit(0))
+        return F.struct(F.greatest(state["end"], end).alias("end"),
+                        (state["words"] + new).alias("words"))
+
+    nothing = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("words"))
+    return F.aggregate(F.sort_array(windows), nothing, add)["words"]
+
+
+def window_hits(marked: DataFrame, windows: DataFrame) -> DataFrame:
+    """Where the fingerprinted documents hold a window of the benchmark, each place once."""
+    prints = marked.where(F.size("prints") > 0).select(*ADDRESS, F.inline("prints"))
+    return (_windows(prints, ADDRESS).select(*ADDRESS, "start", "width", "window").distinct()
+            .join(windows, ["width", "window"]).select(*ADDRESS, "start", "width", "source"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -154,24 +183,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .withColumns({"n_hit": F.lit(0).cast("long"),
                               "items": F.array().cast("array<string>")}))
     # An item is compared at its own length, or at the window's if it's longer.
-    item_prints = saved(
-        fingerprints(items, ["item_id"], widths)
-        .select("item_id", F.least("n_words", F.lit(WINDOW)).alias("own"), F.inline("prints"))
-        .where("own = width")
-        .select("item_id", "print", "width", F.col("context").alias("item_context")).distinct(),
-        "benchmark-prints")
+    item_prints = (fingerprints(items, ["item_id"], widths)
+                   .select("item_id", F.least("n_words", F.lit(WINDOW)).alias("own"), F.inline("prints"))
+                   .where("own = width"))
+    item_windows = saved(_windows(item_prints, ["item_id"]), "benchmark-windows")
+    windows = saved(item_windows.groupBy("width", "window")
+                    .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+                    .withColumn("source", F.xxhash64("items")), "benchmark-sources")
     marked = saved(fingerprints(rows, [*ADDRESS, "doc_id"], widths,
-                                bit_table(item_prints, "print")), "document-prints")
-    shared = (marked.where(F.size("prints") > 0).select(*ADDRESS, F.inline("prints"))
-              .join(item_prints, ["print", "width"])
-              .select(*ADDRESS, "item_id", "at", "width", "context", "item_context"))
-    hits = saved(arrow_stage(shared, _extend, f"{ADDRESS[0]} long, {ADDRESS[1]} long, "
-                             "item_id string, start long, end long").distinct(), "benchmark-hits")
-    words = (hits.select(*ADDRESS, "start", "end").distinct()
-             .select(*ADDRESS, F.explode(F.sequence("start", F.col("end") - 1)).alias("word"))
-             .distinct().groupBy(*ADDRESS).agg(F.count("*").alias("n_hit")))
-    named = (hits.groupBy(*ADDRESS)
-             .agg(F.sort_array(F.collect_set("item_id")).alias("items")))
+                                bit_table(item_windows, "print")), "document-prints")
+    hits = saved(window_hits(marked, windows.drop("items")), "benchmark-hits")
+    words = hits.groupBy(*ADDRESS).agg(
+        _covered(F.collect_set(F.struct("start", "width"))).alias("n_hit"))
+    # Neighbouring windows mostly come from the same items, which are looked up once.
+    sources = windows.groupBy("source").agg(F.first("items").alias("items"))
+    named = (hits.select(*ADDRESS, "source").distinct().join(sources, "source").groupBy(*ADDRESS)
+             .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
     return (marked.drop("prints").join(words.join(named, ADDRESS), ADDRESS, "left")
             .withColumns({"n_hit": F.coalesce("n_hit", F.lit(0).cast("long")),
                           "items": F.coalesce("items", F.array().cast("array<string>"))}))

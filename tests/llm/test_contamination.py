@@ -59,3 +59,29 @@ def test_short_repeated_and_empty_items(spark):
     assert actual(frames[0].limit(0), frames[1]) == []
     kept = decontamination.without_benchmark(*frames)
     assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, 3, 5, 6]
+
+
+def test_passage_in_many_documents_and_items_is_matched_once_each(spark, monkeypatch):
+    shared = "read the text below with care and then choose the one best answer"
+    docs = [(i, f"{shared} d{i} " + f"e{i} " * (i % 9)) for i in range(300)]
+    items = [(i, f"q{i} {shared} a{i} b{i}") for i in range(300)]
+    matches, find = [], decontamination.window_hits
+
+    def counted(*frames):
+        found = find(*frames)
+        matches.append(found.count())
+        return found
+
+    monkeypatch.setattr(decontamination, "window_hits", counted)
+    frames = (spark.createDataFrame(docs, "doc_id long, text string"),
+              spark.createDataFrame(items, "item_id long, text string"))
+    assert actual(*frames) == expected(docs, items)
+    assert matches == [300]
+
+
+def test_clashing_column_names(spark):
+    docs = spark.createDataFrame([(1, "one two three", 5, 6, "x")],
+                                 "doc_id long, text string, start long, print long, items string")
+    benchmark = spark.createDataFrame([(1, "two three", 7)], "item_id long, text string, width int")
+    assert actual(docs, benchmark) == [(1, 3, 2, ["1"])]
+    assert decontamination.without_benchmark(docs, benchmark).columns == docs.columns
