@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ PIECE_BYTES = 8 << 20
 ROUTE_SUFFIXES = 2 << 20
 # Most leading words that are told apart as very common.
 COMMON_WORDS = 1 << 17
+# The commonest names, up to so many bytes long each, have numbers that all tasks know.
+SHARED_NAMES = 1 << 16
+SHARED_NAME_BYTES = 64
 # Rows are ranked in so many parts first, so that no task ranks a whole language.
 RANK_PARTS = 64
 BLOCK = pa.schema([("route", pa.int32()), ("length", pa.int32()), ("suffixes", pa.binary()),
@@ -102,20 +106,23 @@ def _suffixes(language: np.ndarray, text: np.ndarray, words: np.ndarray,
 
 
 def _packed(table: np.ndarray) -> bytes:
-    """32-bit numbers with their lowest bytes first, then the next: small numbers compress well."""
-    return table.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """32-bit numbers, compressed with their lowest bytes first, then the next."""
+    planes = table.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return zstandard.compress(planes, 1)
 
 
 def _unpacked(data: pa.Buffer, rows: int) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<i4").reshape(rows, -1)
 
 
 def _blocks(suffixes: np.ndarray, weights: np.ndarray, length: int, leading: int,
-            hashes: np.ndarray, routes: int, names: pa.Array) -> Iterator[pa.RecordBatch]:
+            hashes: np.ndarray, routes: int, names: pa.Array,
+            places: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The suffixes for each route, which follows from their language and ``leading`` words.
 
-    A block brings the names that it needs and refers to them by number.
+    A block has numbers for names: first come the shared ones, whose ``places``
+    all tasks know, then those that the block brings itself.
     """
     spread = np.zeros(len(weights), np.uint64)
     for row in suffixes[:leading + 1]:
@@ -126,11 +133,22 @@ def _blocks(suffixes: np.ndarray, weights: np.ndarray, length: int, leading: int
     for number in np.flatnonzero(np.diff(cuts)):
         at = order[cuts[number]:cuts[number + 1]]
         used, local = np.unique(suffixes[:, at], return_inverse=True)
-        ended = int(used[0] == END)
-        table = np.vstack([local.reshape(-1, len(at)) - ended, weights[at]])
+        numbers = places[used]
+        own = numbers == SHARED_NAMES
+        numbers[own] += np.arange(own.sum())
+        table = np.vstack([numbers[local].reshape(-1, len(at)), weights[at]])
         yield pa.RecordBatch.from_pylist(
             [{"route": int(number), "length": length, "suffixes": _packed(table),
-              "names": names.take(pa.array(used[ended:])).to_pylist()}], BLOCK)
+              "names": names.take(pa.array(used[own])).to_pylist()}], BLOCK)
+
+
+def shared_names(counts: DataFrame) -> list[bytes]:
+    """The commonest words and languages, at most ``SHARED_NAMES``, the most frequent first."""
+    names = (counts.select(F.explode(F.array("lang", "word")).alias("name"), "count")
+             .where(F.octet_length("name") <= SHARED_NAME_BYTES)
+             .groupBy("name").agg(F.sum("count").alias("count"))
+             .orderBy(F.desc("count"), "name").limit(SHARED_NAMES))
+    return [row["name"].encode() for row in names.collect()]
 
 
 def count_phrases(texts: DataFrame, counts: DataFrame, common: set[tuple[str, str]], routes: int,
@@ -147,10 +165,14 @@ def count_phrases(texts: DataFrame, counts: DataFrame, common: set[tuple[str, st
     frequent = bit_table(counts.where(F.col("count") >= least).select(key.alias("key")), "key")
     shared = texts.sparkSession.sparkContext.broadcast(
         {(lang.encode(), word.encode()) for lang, word in common})
+    listed_names = texts.sparkSession.sparkContext.broadcast(shared_names(counts))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {name: number for number, name in enumerate(listed_names.value)}
         for names, language, text, words in _streams(batches):
             listed = names.to_pylist()
+            # END is -1, so its place is the last one.
+            places = np.array([numbers.get(name, SHARED_NAMES) for name in listed] + [END])
             hashes = np.fromiter(map(zlib.crc32, listed), np.uint64, len(listed))
             known = may_contain(frequent.value, hashes[words] ^ hashes[language])
             words = np.where(known & (words != pc.index(names, PAUSE).as_py()), words, END)
@@ -160,31 +182,35 @@ def count_phrases(texts: DataFrame, counts: DataFrame, common: set[tuple[str, st
             first, of_first = np.unique(suffixes[0] * len(names) + suffixes[1], return_inverse=True)
             hot = np.fromiter(((listed[i // len(names)], listed[i % len(names)]) in shared.value
                                for i in first.tolist()), bool, len(first))[of_first]
-            yield from _blocks(suffixes[:, ~hot], weights[~hot], 0, 2, hashes, routes, names)
+            yield from _blocks(suffixes[:, ~hot], weights[~hot], 0, 2, hashes, routes, names,
+                               places)
             for length in range(2, longest + 1):
                 long_enough = hot & (suffixes[length] != END)
                 begun = suffixes[:, long_enough]
                 begun[length + 1:] = END
                 yield from _blocks(*_joined(begun, weights[long_enough]), length, length, hashes,
-                                   routes, names)
+                                   routes, names, places)
 
     def sort(blocks: pa.Table) -> pa.Table:
         length = blocks.column("length")[0].as_py()
         lists = blocks.column("names").combine_chunks()
         names = lists.flatten().dictionary_encode()
-        numbers = np.append(names.indices.to_numpy(), END)
+        numbers = SHARED_NAMES + names.indices.to_numpy()
         tables, first = [], 0
         for data, count in zip(blocks.column("suffixes"), pc.list_value_length(lists).to_pylist()):
             table = _unpacked(data.as_buffer(), longest + 2)
-            table[:-1] = numbers[np.where(table[:-1] == END, END, first + table[:-1])]
+            own = table[:-1] >= SHARED_NAMES
+            table[:-1][own] = numbers[first + table[:-1][own] - SHARED_NAMES]
             tables.append(table)
             first += count
         table = np.concatenate(tables, axis=1)
-        name, rows = names.dictionary.to_pylist(), []
+        own_names, rows = names.dictionary.to_pylist(), []
         for depth, at, counts in frequent_beginnings(table[:-1], table[-1], least):
             if depth > 2 and length in (0, depth - 1):
                 for column, count in zip(table[:depth, at].T.tolist(), counts.tolist()):
-                    lang, *words = (name[i].decode() for i in column)
+                    lang, *words = (
+                        (listed_names.value[i] if i < SHARED_NAMES
+                         else own_names[i - SHARED_NAMES]).decode() for i in column)
                     rows.append({"lang": lang, "words": words, "count": count})
         return pa.Table.from_pylist(rows, PHRASE)
 

@@ -56,6 +56,8 @@ def texts(seed: int, rows: int = 300) -> list:
 def test_equals_a_plain_count(spark, monkeypatch, longest, most, route_suffixes):
     # Small routes make common leading words and many tasks out of few rows.
     monkeypatch.setattr(collocations, "ROUTE_SUFFIXES", route_suffixes)
+    # Only names of one or two bytes are shared; blocks bring the others.
+    monkeypatch.setattr(collocations, "SHARED_NAME_BYTES", 2)
     rows = texts(longest)
     docs = spark.createDataFrame([(*row, i, "x") for i, row in enumerate(rows)],
                                  "text string, lang string, count int, phrase string").repartition(5)
