@@ -23,6 +23,8 @@ from orderlens.streaming.sinks import KeyedUpdates
 
 # Record files that one micro-batch takes in.
 FILES_PER_BATCH = 10_000
+# Copies of one text that are compared with it in one task.
+PART_COPIES = 1000
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -116,14 +118,20 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
     stream = (spark.readStream.schema(records.schema)
               .option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/records"))
     track_first(stream, f"{folder}/checkpoint", sink)
-    found = records.join(sink.read(spark), "digest")
+    # Both sides are plain tables, so Spark can split a digest with very many records.
+    found = records.join(saved(sink.read(spark), "first-rows"), "digest")
 
     hits = found.where("copies > 1").select(
-        *ADDRESS, "doc_id", "digest",
-        is_kept().alias("is_first"))
+        *ADDRESS, "doc_id", "digest", is_kept().alias("is_first"),
+        F.expr(f"copies div {PART_COPIES} + 1").alias("parts"))
     texts = saved(_texts_of(docs, hits), "repeated-texts")
-    kept = texts.where("is_first").select("digest", F.col("text").alias("kept_text"))
-    different = (texts.where("NOT is_first").join(kept, "digest")
+    # The kept text goes to every part of its copies.
+    kept = texts.where("is_first").select(
+        "digest", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+        F.col("text").alias("kept_text"))
+    different = (texts.where("NOT is_first")
+                 .withColumn("part", F.pmod(F.xxhash64(*ADDRESS), "parts"))
+                 .join(kept, ["digest", "part"])
                  .where("text != kept_text").select("digest").distinct())
     if different.isEmpty():
         return found

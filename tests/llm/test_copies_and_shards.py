@@ -26,6 +26,16 @@ def test_copies_of_rows_with_missing_and_repeated_ids(spark):
     assert groups(exact_copies.find_copies(docs, digest=F.length)) == expected
 
 
+def test_different_texts_are_told_apart_in_every_part_of_a_group(spark, monkeypatch):
+    monkeypatch.setattr(exact_copies, "PART_COPIES", 3)
+    texts = ["same"] * 40 + ["sane"] + ["other"] * 7
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Texts of one length share this digest, so whole texts must decide.
+    found = exact_copies.find_copies(docs, lambda text: F.length(text).cast("string")).collect()
+    assert {r["doc_id"]: (r["first"]["doc_id"], r["copies"]) for r in found} == {
+        i: (texts.index(text), texts.count(text)) for i, text in enumerate(texts)}
+
+
 def test_one_row_of_each_text_stays(spark):
     kept = exact_copies.without_copies(spark.createDataFrame(ROWS, SCHEMA))
     assert kept.columns == ["doc_id", "text", "digest"]
