@@ -35,6 +35,8 @@ PERCENT = 80
 # Counters that tell common from rare n-grams; they order n-grams and never decide a link.
 COUNTERS = 24
 COUNTER_PARTS = 64
+# Sets that share one n-gram are chained in parts of about so many.
+PART_SETS = 1 << 12
 # N-gram hashes that one task compares at a time (8 bytes each); a set's bitmap counts as well.
 PART_HASHES = 8 << 20
 
@@ -92,7 +94,7 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _commonness(described: DataFrame):
-    """Broadcast, per counter, the logarithm of how many n-grams fell on it (16 MB in all)."""
+    """Broadcast, per counter, 4 times the binary logarithm of how many n-grams fell on it (16 MB)."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -114,37 +116,53 @@ def _commonness(described: DataFrame):
 def _families(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` (a set's digest) and ``root`` for the sets that share a rare n-gram with others."""
     common = _commonness(described)
+    # Other n-grams on the same counter alone don't make one common.
+    crowded = max(4 * (PART_SETS.bit_length() - 1), int(np.median(common.value)) + 8)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, width):
             sets = [s for s in sets if len(s)]
-            rarest = []
-            for members in sets:
+            digests = [_digest(s) for s in sets]
+            rarest, parts = [], []
+            for digest, members in zip(digests, sets):
                 level = common.value[members >> np.uint64(64 - COUNTERS)]
                 # Members are sorted already, which settles ties.
                 first = np.argsort(level, kind="stable")[:prefix_length(len(members), percent)]
                 rarest.append(members[first].view(np.int64))
+                beyond = np.maximum(level[first].astype(np.int64) - crowded, 0) // 4
+                parts.append(np.where(beyond > 0, 1 + digest % (1 << beyond), 0).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_digest(s) for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int32()),
-                 pa.array(rarest, pa.list_(pa.int64()))], ["digest", "size", "rarest"])
+                [pa.array(digests, pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
+                 pa.array(rarest, pa.list_(pa.int64())), pa.array(parts, pa.list_(pa.int32()))],
+                ["digest", "size", "gram", "part"])
 
     return _chained(
-        arrow_stage(docs.select("text"), step, "digest long, size int, rarest array<long>")
-        .dropDuplicates(["digest"]).select("digest", "size", F.explode("rarest").alias("gram")),
-        percent)
+        arrow_stage(docs.select("text"), step,
+                    "digest long, size int, gram array<long>, part array<int>")
+        .dropDuplicates(["digest"])
+        .select("digest", "size", F.inline(F.arrays_zip("gram", "part"))), percent)
 
 
 def _chained(keyed: DataFrame, percent: int) -> DataFrame:
-    """Families of the sets (``digest``, ``size``) listed under their rarest n-grams (``gram``)."""
+    """Families of the sets (``digest``, ``size``) listed under their rarest n-grams (``gram``).
+
+    Sets under a very common n-gram are dealt to parts (``part``) from 1 on; all others have part 0.
+    """
     # Sets under one n-gram are chained by size, but not over a gap that is too wide for a link:
-    # between two sizes close enough, all steps are.  A set is at most once under an n-gram, so
-    # no n-gram has more than a small share of the rows.
-    by_size = Window.partitionBy("gram").orderBy("size", "digest")
-    return components(
-        keyed.select(F.col("digest").alias("a"), "size", F.lag("digest").over(by_size).alias("b"),
-                     F.lag("size").over(by_size).alias("smaller"))
-        .where(F.col("smaller") * 100 >= F.col("size") * percent).select("a", "b").distinct())
+    # between two sizes close enough, all steps are.
+    def chain(rows: DataFrame, *group: str) -> DataFrame:
+        by_size = Window.partitionBy(*group).orderBy("size", "digest")
+        return rows.withColumns({"before": F.lag("digest").over(by_size),
+                                 "smaller": F.lag("size").over(by_size)})
+
+    close = F.col("smaller") * 100 >= F.col("size") * percent
+    steps = saved(chain(keyed.select("gram", "part", "digest", "size"), "gram", "part")
+                  .where(close | (F.col("part") > 0)), "chains")
+    # The first set of each size in a part stands for that size when parts are joined.
+    firsts = steps.where("part > 0 AND (smaller IS NULL OR smaller < size)").select(
+        "gram", "digest", "size")
+    return components(steps.unionByName(chain(firsts, "gram"), allowMissingColumns=True).where(close)
+                      .select(F.col("digest").alias("a"), F.col("before").alias("b")).distinct())
 
 
 def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -175,13 +193,19 @@ def _exact_families(docs: DataFrame, large: DataFrame, width: int, percent: int)
                      pa.array(np.repeat(np.array(sizes, np.int32), sizes)),
                      pa.array(np.concatenate(sets))], ["digest", "size", "gram"])
 
-    members = _members(docs, large.select("digest"), width).select("digest", "members")
-    counted = arrow_stage(members, step, "digest long, size int, gram long").withColumn(
-        "sets", F.count("*").over(Window.partitionBy("gram")))
+    members = saved(_members(docs, large.select("digest"), width).select("digest", "members"),
+                    "large-families")
+    grams = arrow_stage(members, step, "digest long, size int, gram long")
+    # Counts are added up before they are shuffled, and joined as a plain table, which lets Spark
+    # split an n-gram that very many sets have.
+    counts = saved(grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1"),
+                   "gram-counts")
+    counted = grams.join(counts, "gram", "left").withColumn("sets", F.coalesce("sets", F.lit(1)))
     rank = F.row_number().over(Window.partitionBy("digest").orderBy("sets", "gram"))
     rarest = counted.withColumn("rank", rank).where(
         f"rank <= size - (size * {percent}L + 99) div 100 + 1 AND sets > 1")
-    return _chained(rarest.select("digest", "size", "gram"), percent)
+    part = F.expr(f"IF(sets >= {2 * PART_SETS}, 1 + pmod(digest, sets div {PART_SETS}), 0)")
+    return _chained(rarest.select("digest", "size", "gram", part.cast("int").alias("part")), percent)
 
 
 def _search(units: DataFrame, percent: int) -> DataFrame:

@@ -50,8 +50,10 @@ def made_up_rows() -> list[tuple]:
     return [(i, text, "extra") for i, text in enumerate(rows)]
 
 
-@pytest.mark.parametrize("part_hashes", [shingle_join.PART_HASHES, 200])
-def test_components_and_link_counts_match_all_pairs(spark, part_hashes):
+@pytest.mark.parametrize("part_hashes, part_sets", [(shingle_join.PART_HASHES, shingle_join.PART_SETS),
+                                                    (shingle_join.PART_HASHES, 2), (200, 2)])
+def test_components_and_link_counts_match_all_pairs(spark, monkeypatch, part_hashes, part_sets):
+    monkeypatch.setattr(shingle_join, "PART_SETS", part_sets)
     rows = made_up_rows()
     found = shingle_join.find_near_duplicates(
         spark.createDataFrame(rows, SCHEMA).repartition(3), 4, 85, part_hashes).collect()
@@ -59,6 +61,16 @@ def test_components_and_link_counts_match_all_pairs(spark, part_hashes):
             for r in found} == expected(rows, 4, 85)
 
 
+def test_parts_of_a_common_ngram_stay_one_family(spark):
+    # All sets share one n-gram; two groups of sizes are too far apart for a link.
+    sets = [(i, 100 + i % 7 if i < 500 else 300 + i % 40, 1, 1 + i % 16) for i in range(-500, 1000)]
+    roots = {}
+    for row in shingle_join._chained(spark.createDataFrame(
+            sets, "digest long, size int, gram long, part int"), 85).collect():
+        roots.setdefault(row["root"], set()).add(row["node"])
+    assert sorted(map(len, roots.values())) == [500, 1000]
+
+
 def test_no_task_gets_most_of_a_large_family(spark):
     chance = random.Random(8)
     sets = [(1, i, chance.randrange(50, 400), 1) for i in range(2000)]
