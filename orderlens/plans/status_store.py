@@ -119,7 +119,7 @@ def package_latest_status(spark: SparkSession, location: str,
 def live_status_refresh(spark: SparkSession, location: str, table_path: str | None = None,
                         transport=None, replies_path: str | None = None,
                         as_of: dt.datetime = dt.datetime(2025, 1, 1),
-                        max_age_days: int = 30) -> DataFrame:
+                        max_age_days: int = 30, trust_stored: bool = False) -> DataFrame:
     """Ask the status service about every package that needs it and store the answers.
 
     Each package of :func:`status_refetch_needed` is asked for once through
@@ -127,12 +127,21 @@ def live_status_refresh(spark: SparkSession, location: str, table_path: str | No
     under ``replies_path`` before they are read, and the answers take the place
     of the stored ones.  Without ``table_path`` a new latest-status table is
     first filled from the reply log.  A failed call is an answer with an error.
+
+    The reply log alone decides which packages need asking, unless
+    ``trust_stored`` is set: then a package is left out if the table has an
+    answer without error that isn't older than ``max_age_days`` at ``as_of``.
+    So repeated refreshes ask only for what earlier ones didn't answer.
     """
     responses = read_table(spark, location, "status_response")
     table = LatestStatusTable(table_path or new_output_dir(spark, "package_latest_status"))
     if table_path is None:
         table.merge(responses)
     keys = status_refetch_needed(spark, location, as_of, max_age_days).select("package_no")
+    if trust_stored:
+        answered = table.read(spark).where(
+            F.col("error").isNull() & (F.col("fetched_at") >= oldest_valid(as_of, max_age_days)))
+        keys = keys.join(answered, "package_no", "left_anti")
     ensure_checkpoint_dir(spark)
     answers = lookup_statuses(keys, transport or ReplayTransport(responses),
                               replies_path or new_output_dir(spark, "status_replies"))
@@ -166,16 +175,20 @@ def report_with_stored_status(spark: SparkSession, location: str,
         .alias("source"))
 
 
+def oldest_valid(as_of: dt.datetime, max_age_days: int) -> F.Column:
+    """The time before which a fetch is stale."""
+    return (F.lit((as_of - dt.timedelta(days=max_age_days)).strftime("%Y-%m-%d %H:%M:%S"))
+            .cast("timestamp_ntz"))
+
+
 def refetch_reason(as_of: dt.datetime, max_age_days: int) -> F.Column:
     """Why a looked-up package needs a new fetch: never fetched, failed, stale, else NULL.
 
     Applies to lookup outcomes (``fetch_id``, ``fetched_at``, ``error``).
     """
-    cutoff = (F.lit((as_of - dt.timedelta(days=max_age_days)).strftime("%Y-%m-%d %H:%M:%S"))
-              .cast("timestamp_ntz"))
     return (F.when(F.col("fetch_id").isNull(), "never fetched")
             .when(F.col("error").isNotNull(), "failed")
-            .when(F.col("fetched_at") < cutoff, "stale"))
+            .when(F.col("fetched_at") < oldest_valid(as_of, max_age_days), "stale"))
 
 
 def status_refetch_needed(spark: SparkSession, location: str,

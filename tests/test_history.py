@@ -94,6 +94,30 @@ def test_refresh_through_a_live_service(spark):
     assert stored == {"P1": "Café", "A&<B>": "Café", "P3": None}
 
 
+def test_a_later_refresh_asks_only_for_what_the_stored_table_lacks(spark):
+    def post(uri, payload, timeout):
+        if b"P2" in payload:
+            raise OSError("connection lost")
+        return 200, b"<r><message>ready</message></r>"
+
+    location = write_tables(spark, document=[base_header()], document_item=[
+        base_line(sid=i, package_no=p) for i, p in enumerate(["P1", "P2", "P3"])])
+    table = tempfile.mkdtemp(prefix="orderlens-latest-") + "/table"
+
+    def asked(**options) -> set:
+        return {r.package_no for r in S.live_status_refresh(
+            spark, location, table, HttpTransport("http://service.invalid", post=post),
+            **options).collect()}
+
+    assert asked(trust_stored=True) == {"P1", "P2", "P3"}
+    assert asked(trust_stored=True) == {"P2"}
+    # All stored answers are too old a century later, and without the option none counts.
+    assert asked(trust_stored=True, as_of=dt.datetime(2125, 1, 1)) == {"P1", "P2", "P3"}
+    assert asked() == {"P1", "P2", "P3"}
+    stored = {r.package_no: r.message for r in S.LatestStatusTable(table).read(spark).collect()}
+    assert stored == {"P1": "ready", "P2": None, "P3": "ready"}
+
+
 @pytest.mark.parametrize("lacking", [0, 1, 2])
 def test_a_column_missing_from_any_part_file_fails_the_read(spark, lacking):
     root = tempfile.mkdtemp(prefix="orderlens-parts-")
