@@ -47,16 +47,22 @@ PHRASE = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("c
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """``(names, language of each word, text of each word, words)`` of runs of texts.
 
-    Words and languages are numbers of their places in ``names``.
+    Words and languages are numbers of their places in ``names``, in 32 bits:
+    a task holds several copies of them for every word of a run.
     """
     for batch in batches:
         for part in pieces(batch, "text", PIECE_BYTES):
             counts, words = split_words(part.column("text"), WORDS)
             language = part.column("lang").cast(pa.large_binary()).dictionary_encode()
-            text = np.repeat(np.arange(len(counts)), counts)
+            text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
             names = pa.concat_arrays([words.dictionary, language.dictionary])
-            yield (names, len(words.dictionary) + language.indices.to_numpy().astype(np.int64)[text],
-                   text, words.indices.to_numpy().astype(np.int64))
+            languages = np.int32(len(words.dictionary)) + language.indices.to_numpy()
+            yield names, languages[text], text, words.indices.to_numpy()
+
+
+def _pairs(languages: np.ndarray, words: np.ndarray, names: pa.Array) -> np.ndarray:
+    """One number for each language and word, which ``divmod`` by the number of names parts again."""
+    return languages.astype(np.int64) * len(names) + words
 
 
 def _named(names: pa.Array, numbers: np.ndarray) -> pa.Array:
@@ -68,7 +74,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for names, language, _, words in _streams(batches):
             real = words != pc.index(names, PAUSE).as_py()
-            found, counts = np.unique(language[real] * len(names) + words[real],
+            found, counts = np.unique(_pairs(language[real], words[real], names),
                                       return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [_named(names, found // len(names)), _named(names, found % len(names)),
@@ -94,7 +100,7 @@ def _suffixes(language: np.ndarray, text: np.ndarray, words: np.ndarray,
 
     ``END`` stands between the words that don't follow each other.
     """
-    suffixes = np.full((longest + 1, len(words)), END, np.int64)
+    suffixes = np.full((longest + 1, len(words)), END, np.int32)
     suffixes[0], suffixes[1] = language, words
     inside = words != END
     for ahead in range(1, min(longest, len(words))):
@@ -175,11 +181,12 @@ def count_phrases(texts: DataFrame, counts: DataFrame, common: set[tuple[str, st
             places = np.array([numbers.get(name, SHARED_NAMES) for name in listed] + [END])
             hashes = np.fromiter(map(zlib.crc32, listed), np.uint64, len(listed))
             known = may_contain(frequent.value, hashes[words] ^ hashes[language])
-            words = np.where(known & (words != pc.index(names, PAUSE).as_py()), words, END)
+            words = np.where(known & (words != pc.index(names, PAUSE).as_py()), words, np.int32(END))
             hashes = np.append(hashes, np.uint64(0))
             suffixes = _suffixes(language, text, words, longest)
-            suffixes, weights = _joined(suffixes, np.ones(suffixes.shape[1], np.int64))
-            first, of_first = np.unique(suffixes[0] * len(names) + suffixes[1], return_inverse=True)
+            del language, text, words, known
+            suffixes, weights = _joined(suffixes, np.ones(suffixes.shape[1], np.int32))
+            first, of_first = np.unique(_pairs(suffixes[0], suffixes[1], names), return_inverse=True)
             hot = np.fromiter(((listed[i // len(names)], listed[i % len(names)]) in shared.value
                                for i in first.tolist()), bool, len(first))[of_first]
             yield from _blocks(suffixes[:, ~hot], weights[~hot], 0, 2, hashes, routes, names,

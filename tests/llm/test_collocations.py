@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlens.llm import collocations, phrase_counts
@@ -98,3 +99,11 @@ def test_quicksort_counts_every_frequent_beginning():
     for depth, at, counts in phrase_counts.frequent_beginnings(columns, weights, 25):
         found |= {tuple(columns[:depth, i].tolist()): n for i, n in zip(at, counts.tolist())}
     assert found == expected
+
+
+def test_words_take_four_bytes_in_each_copy():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "fr"], "text": ["a b, c", "a b c d"]})
+    (names, language, text, words), = collocations._streams(iter([batch]))
+    suffixes = collocations._suffixes(language, text, words, 3)
+    assert {a.itemsize for a in (language, text, words, suffixes)} == {4}
+    assert [names[i].as_py() for i in language[[0, -1]]] == [b"en", b"fr"]
