@@ -93,39 +93,55 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
                  "shingle-digests")
 
 
-def _commonness(described: DataFrame):
-    """Broadcast, per counter, 4 times the binary logarithm of how many n-grams fell on it (16 MB)."""
+def _levels(packed: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.frombuffer(zstandard.decompress(part), np.uint8) for part in packed])
+
+
+def _median(packed: list[bytes]) -> int:
+    """The median of all levels, rounded down, with one part unpacked at a time."""
+    tally = sum(np.bincount(_levels([part]), minlength=256) for part in packed)
+    middle = int(tally.sum()) // 2
+    return int(np.searchsorted(np.cumsum(tally), [middle - 1, middle], side="right").sum()) // 2
+
+
+def _commonness(described: DataFrame) -> list[bytes]:
+    """Per counter, 4 times the binary logarithm of how many n-grams fell on it.
+
+    The levels stay compressed, in parts; a task unpacks them with :func:`_levels` (16 MB).
+    """
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 counts = np.frombuffer(zstandard.decompress(counts.as_buffer()), np.uint8)
                 totals[part] = totals.get(part, 0) + counts.astype(np.int64)
-        levels = [np.round(4 * np.log2(1 + total)).astype(np.uint8).tobytes()
+        levels = [zstandard.compress(np.round(4 * np.log2(1 + total)).astype(np.uint8).tobytes(), 1)
                   for total in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()),
                                           pa.array(levels, pa.binary())], ["part", "levels"])
 
     parts = described.where("part IS NOT NULL").select("part", "counts").repartition("part")
-    table = np.zeros((COUNTER_PARTS, (1 << COUNTERS) // COUNTER_PARTS), np.uint8)
+    packed = [zstandard.compress(bytes((1 << COUNTERS) // COUNTER_PARTS))] * COUNTER_PARTS
     for row in arrow_stage(parts, step, "part int, levels binary").collect():
-        table[row["part"]] = np.frombuffer(row["levels"], np.uint8)
-    return described.sparkSession.sparkContext.broadcast(table.ravel())
+        packed[row["part"]] = bytes(row["levels"])
+    return packed
 
 
 def _families(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` (a set's digest) and ``root`` for the sets that share a rare n-gram with others."""
-    common = _commonness(described)
+    packed = _commonness(described)
     # Other n-grams on the same counter alone don't make one common.
-    crowded = max(4 * (PART_SETS.bit_length() - 1), int(np.median(common.value)) + 8)
+    crowded = max(4 * (PART_SETS.bit_length() - 1), _median(packed) + 8)
+    common = docs.sparkSession.sparkContext.broadcast(packed)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = _levels(common.value)
         for _, sets in _sets(batches, width):
             sets = [s for s in sets if len(s)]
             digests = [_digest(s) for s in sets]
             rarest, parts = [], []
             for digest, members in zip(digests, sets):
-                level = common.value[members >> np.uint64(64 - COUNTERS)]
+                level = levels[members >> np.uint64(64 - COUNTERS)]
                 # Members are sorted already, which settles ties.
                 first = np.argsort(level, kind="stable")[:prefix_length(len(members), percent)]
                 rarest.append(members[first].view(np.int64))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from orderlens.llm import shingle_join
+from orderlens.llm.frames import with_address
 from orderlens.llm.signature_tree import SignatureTree
 from orderlens.llm.words import WordHasher
 
@@ -133,3 +134,13 @@ def test_words_longer_than_a_block_hash_like_short_ones():
     (_, counts, hashes), = hasher.batches(pa.array([f"{word} {word} A a"]))
     assert counts.tolist() == [4]
     assert hashes[0] == hashes[1] and hashes[2] == hashes[3] and hashes[0] != hashes[2]
+
+
+def test_levels_of_few_ngrams_stay_small(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (3, None)]
+    docs = with_address(spark.createDataFrame(rows, "doc_id long, text string"))
+    packed = shingle_join._commonness(shingle_join._describe(docs, 5))
+    levels = shingle_join._levels(packed)
+    assert sum(map(len, packed)) < 1 << 16 and len(levels) == 1 << shingle_join.COUNTERS
+    # Two n-grams, each in two texts.
+    assert levels[levels > 0].tolist() == [6, 6] and shingle_join._median(packed) == 0
