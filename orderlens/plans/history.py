@@ -95,10 +95,12 @@ def package_timeline(spark: SparkSession, location: str) -> DataFrame:
                 .select(F.col("item_note1").alias("package_no"), F.col("vou_sid").alias("sid"), made)
                 .join(packages, "package_no", "left_semi").distinct()
                 .join(kinds, F.col("sid") == F.col("voucher_sid")))
+    # Replies are parsed before they meet by package: one that is asked for all the time (a
+    # monitoring probe) would bring all its bodies into one task.
     fetches = (classified_fetches(read_table(spark, location, "status_response")
-                                  .where(F.col("http_status") == 200)
-                                  .join(packages, "package_no", "left_semi"))
-               .where(~F.col("parse_error")))
+                                  .where(F.col("http_status") == 200))
+               .where(~F.col("parse_error"))
+               .join(packages, "package_no", "left_semi"))
     statuses = value_changes(fetches, "package_no", "fetched_at", "fetch_id", "message")
 
     def events(rows: DataFrame, event: Column) -> DataFrame:

@@ -145,3 +145,11 @@ def test_runs_count_without_hadoop_markers_and_survive_compaction(spark):
         assert len(table._committed(spark)) == 2
     finally:
         hadoop.unset(NO_MARKERS)
+
+
+def test_reply_bodies_are_parsed_before_packages_are_joined(spark):
+    from orderlens.plans.history import package_timeline
+    from tests.tables import write_tables
+    plan = package_timeline(spark, write_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan.split("ArrowEvalPython", 1)[1].split("Relation", 1)[0]
+    assert "Join" not in below
